@@ -81,3 +81,18 @@ def since_year(ts: Column | str, year: int) -> Column:
     ``year(ts) >= year``) so that Parquet and JDBC scans can push it down.
     """
     return as_col(ts) >= year_start(year)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp read as UTC.
+
+    Like :func:`epoch_seconds`, built from calendar fields so that the session
+    time zone plays no part.
+    """
+    value = as_col(ts).cast("timestamp_ntz")
+    days = F.unix_date(F.to_date(value)).cast("bigint")
+    seconds_of_day = (
+        F.hour(value).cast("bigint") * F.lit(3_600) + F.minute(value).cast("bigint") * F.lit(60)
+    )
+    fraction = (F.date_part(F.lit("SECOND"), value) * F.lit(1_000_000)).cast("bigint")
+    return (days * F.lit(86_400) + seconds_of_day) * F.lit(1_000_000) + fraction
