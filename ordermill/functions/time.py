@@ -51,12 +51,15 @@ def zoned_text_to_epoch(text: Column | str, zone: Column | str) -> Column:
     """Epoch seconds of the instant at which a clock in ``zone`` shows ``text``.
 
     ``zone`` is a region id or offset (``GMT``, ``Asia/Kolkata``, ``+05:30``),
-    given as a literal string or a column.
+    given as a literal string or a column.  The wall clock is first taken as
+    UTC (session-independent), then shifted by the zone's offset at that
+    local time with ``to_utc_timestamp``, which works on the raw value and
+    not on the session's zone.
     """
     zone_col = F.lit(zone) if isinstance(zone, str) else zone
-    wall = parse_wall_clock(text)
-    utc_wall = F.convert_timezone(zone_col, F.lit("UTC"), wall)
-    return epoch_seconds(utc_wall)
+    wall_as_utc = epoch_seconds(parse_wall_clock(text))
+    instant = F.to_utc_timestamp(F.timestamp_seconds(wall_as_utc), zone_col)
+    return F.unix_seconds(instant)
 
 
 def calendar_day(ts: Column | str) -> Column:
@@ -65,8 +68,12 @@ def calendar_day(ts: Column | str) -> Column:
 
 
 def month_label(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a timestamp or date; null for null."""
-    return F.date_format(as_col(ts), "yyyy-MM")
+    """``yyyy-MM`` of a timestamp or date; null for null.
+
+    Built from the date's text rather than ``date_format``, which renders a
+    ``TIMESTAMP_NTZ`` through the session time zone.
+    """
+    return F.substring(F.to_date(as_col(ts)).cast("string"), 1, 7)
 
 
 def year_start(year: int) -> Column:

@@ -96,3 +96,15 @@ def full_extract_preview(spark: SparkSession, tables_dir: str, rows: int = 22) -
 def order_items_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order item line; repeated deliveries of a line are exact copies."""
     return distinct_lines(read_table(spark, tables_dir, "order_items"))
+
+
+def text_times_to_epoch(texts: DataFrame, key: str, text_col: str, zones: list[str]) -> DataFrame:
+    """One row per input row and zone: the epoch seconds at which a clock in the zone shows the text.
+
+    ``text_col`` holds ``yyyy-MM-dd HH:mm:ss`` wall-clock text; text that does
+    not parse, and null text, give null.
+    """
+    from ordermill.functions.time import zoned_text_to_epoch
+
+    with_zone = texts.select(key, text_col, F.explode(F.array(*[F.lit(z) for z in zones])).alias("zone"))
+    return with_zone.select(key, "zone", zoned_text_to_epoch(text_col, F.col("zone")).alias("epoch_seconds"))

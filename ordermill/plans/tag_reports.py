@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.tags import split_literal, tag_set
 from ordermill.operators.filters import filter_since_year
 from ordermill.operators.ranking import top_k, top_k_per_group
-from ordermill.tables import read_table
+from ordermill.sinks.warehouse import WarehouseTable, read
+from ordermill.tables import read_table, table_path
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +48,20 @@ def tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_tokens(_posts(spark, tables_dir))
 
 
+def run_top_tags(posts: DataFrame, since_year: int = 2014, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent raw tags on posts from ``since_year`` on; ties by tag (binary order).
+
+    The year test is a comparison with the year's first instant, so it is
+    pushed into the scan; only ``creation_date`` and ``tags`` are read.
+    """
+    recent = filter_since_year(posts.select("creation_date", "tags"), "creation_date", since_year)
+    return top_k(count_tokens(recent), k, [F.desc("c"), F.asc("tag")])
+
+
 def top_tags_since_year(spark: SparkSession, tables_dir: str, year: int = 2014, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent raw tags on posts from ``year`` on; ties by tag (binary order)."""
-    posts = filter_since_year(_posts(spark, tables_dir).select("creation_date", "tags"), "creation_date", year)
-    return top_k(count_tokens(posts), k, [F.desc("c"), F.asc("tag")])
+    """The posts table read as a warehouse table, then :func:`run_top_tags`."""
+    posts = read(spark, WarehouseTable(path=table_path(tables_dir, "question_posts")))
+    return run_top_tags(posts, year, k)
 
 
 def post_tags_unnested(spark: SparkSession, tables_dir: str) -> DataFrame:

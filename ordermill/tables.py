@@ -53,3 +53,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def columns_of(name: str) -> list[str]:
     """Column names of a declared table, in order."""
     return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
+
+
+def declared_types(name: str) -> list[tuple[str, str]]:
+    """(column, SQL type) pairs of a declared table, in order."""
+    pairs = []
+    for part in SCHEMAS[name].split(","):
+        col, typ = part.strip().split(" ", 1)
+        pairs.append((col, typ.strip()))
+    return pairs
