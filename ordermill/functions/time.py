@@ -103,3 +103,29 @@ def epoch_micros(ts: Column | str) -> Column:
     )
     fraction = (F.date_part(F.lit("SECOND"), value) * F.lit(1_000_000)).cast("bigint")
     return (days * F.lit(86_400) + seconds_of_day) * F.lit(1_000_000) + fraction
+
+
+def instant_of(ts: Column | str) -> Column:
+    """The wall-clock ``TIMESTAMP_NTZ`` read as UTC, as a ``TIMESTAMP`` instant.
+
+    Streaming watermarks and time windows need ``TIMESTAMP`` values; this
+    conversion does not consult the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def wall_clock_of(instant: Column | str) -> Column:
+    """The inverse of :func:`instant_of`: a ``TIMESTAMP`` rendered as UTC wall clock (``TIMESTAMP_NTZ``)."""
+    micros = F.unix_micros(as_col(instant))
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    in_day = micros - days.cast("bigint") * F.lit(86_400_000_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    seconds = (in_day % F.lit(60_000_000)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        (in_day / F.lit(3_600_000_000)).cast("int"),
+        ((in_day / F.lit(60_000_000)).cast("bigint") % F.lit(60)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )

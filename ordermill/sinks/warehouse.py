@@ -125,19 +125,35 @@ def append_widening(spark: SparkSession, df: DataFrame, table: WarehouseTable) -
     append(ordered, table)
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, table: WarehouseTable, key: str) -> None:
+def merge_by_key(
+    spark: SparkSession,
+    updates: DataFrame,
+    table: WarehouseTable,
+    key: str | list[str],
+    deletes: DataFrame | None = None,
+) -> None:
     """Upsert: a new key inserts its row, a known key replaces the stored row.
 
-    ``updates`` is first reduced to one row per key.  The merged table is the
-    stored rows whose key is not updated, plus the updates; it is checkpointed
-    and then written over the table, so a rerun with the same updates leaves
-    the same contents.
+    ``key`` is a column or a list of columns.  ``updates`` is first reduced
+    to one row per key (a null key is a key like any other).  Keys listed in
+    ``deletes`` (a DataFrame of the key columns) are removed.  The merged
+    table is the stored rows whose key is not touched, plus the updates; it
+    is checkpointed and then written over the table, so a rerun with the same
+    updates leaves the same contents.
     """
-    latest = updates.dropDuplicates([key])
+    keys_cols = [key] if isinstance(key, str) else list(key)
+    latest = updates.dropDuplicates(keys_cols)
     if not exists(spark, table):
         overwrite(latest, table)
         return
     stored = read(spark, table)
-    keys = latest.select(key)
-    kept = stored.join(keys, stored[key] == keys[key], "left_anti")
+    touched = latest.select(*keys_cols)
+    if deletes is not None:
+        touched = touched.unionByName(deletes.select(*keys_cols))
+    touched = touched.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys_cols)])
+    cond = None
+    for i, c in enumerate(keys_cols):
+        term = stored[c].eqNullSafe(touched[f"__k{i}"])
+        cond = term if cond is None else cond & term
+    kept = stored.join(touched, cond, "left_anti")
     overwrite(kept.unionByName(latest.select(*stored.columns)), table, reads_target=True)
