@@ -5,6 +5,10 @@ Each value is a function of ``(spark, tables_dir)`` returning a DataFrame.
 
 from __future__ import annotations
 
+from ordermill.plans import change_feed as cf
+from ordermill.plans import estimates as es
+from ordermill.plans import load_jobs as lj
+from ordermill.plans import models as md
 from ordermill.plans import order_analytics as oa
 from ordermill.plans import order_reports as orp
 from ordermill.plans import sales_reports as sr
@@ -49,4 +53,30 @@ REPORTS = {
     "sale_report_monthly_customer_gross": sr.sale_report_monthly_customer_gross,
     "sale_report_top_styles": sr.sale_report_top_styles,
     "sale_gross_mismatch_audit": sr.sale_gross_mismatch_audit,
+    "order_report_export": lj.order_report_export,
+    "full_order_extract": lj.full_order_extract,
+    "warehouse_order_load": lj.warehouse_order_load,
+    "warehouse_table_overwrite": lj.warehouse_table_overwrite,
+    "people_warehouse_append": lj.people_warehouse_append,
+    "rerun_safe_item_load": lj.rerun_safe_item_load,
+    "orphan_item_quarantine": lj.orphan_item_quarantine,
+    "orders_by_day_export": lj.orders_by_day_export,
+    "usd_function_in_sql": lj.usd_function_in_sql,
+    "order_changes_upsert": cf.order_changes_upsert,
+    "order_status_as_of": cf.order_status_as_of,
+    "order_status_transitions": cf.order_status_transitions,
+    "late_change_report": cf.late_change_report,
+    "approx_daily_distinct_customers": es.approx_daily_distinct_customers,
+    "approx_daily_subtotal_quantiles": es.approx_daily_subtotal_quantiles,
+    "approx_top_tags": es.approx_top_tags,
+    "approx_monthly_distinct_products": es.approx_monthly_distinct_products,
+    "stratified_order_sample": es.stratified_order_sample,
+    "tag_graph_components": md.tag_graph_components,
+    "tag_graph_pagerank": md.tag_graph_pagerank,
+    "frequent_product_sets": md.frequent_product_sets,
+    "customer_segments": md.customer_segments,
+    "fraud_order_classifier": md.fraud_order_classifier,
+    "tag_suggestion_from_title": md.tag_suggestion_from_title,
+    "daily_revenue_forecast": md.daily_revenue_forecast,
+    "product_recommendations": md.product_recommendations,
 }
