@@ -176,14 +176,15 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -
     per_product = lines.groupBy("order_item_product_id").agg(
         F.coalesce(revenue(), _zero_money()).cast("decimal(22,2)").alias("revenue")
     )
-    total = per_product.agg(F.sum("revenue").cast("double").alias("total"))
+    # The grand total is a scalar subquery: Spark computes it once and inlines the value.
+    total = per_product.agg(F.sum("revenue").cast("double").alias("total")).scalar()
     best = top_k(per_product, k, [F.desc("revenue"), F.asc("order_item_product_id")])
     w = Window.orderBy(F.desc("revenue"), F.asc("order_item_product_id"))
-    return best.crossJoin(total).select(
+    return best.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "order_item_product_id",
         "revenue",
-        F.when(F.col("total") != 0, F.col("revenue").cast("double") / F.col("total")).alias("share"),
+        F.when(total != 0, F.col("revenue").cast("double") / total).alias("share"),
     )
 
 

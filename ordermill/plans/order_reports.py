@@ -35,8 +35,9 @@ def daily_joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_load_side_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input, join and Waiting-status counts of the warehouse load, as one row.
 
-    Each table is scanned once: the item and order counts come from their own
-    global aggregates, the joined counts from one aggregate over the join.
+    The item and order counts are scalar subqueries (global aggregates that
+    Parquet answers from metadata); the joined counts come from one aggregate
+    over the join.
     """
     orders, items = _orders_items(spark, tables_dir)
     joined = join_orders_items(orders.select("order_id", "order_status"), items.select("order_item_order_id"))
@@ -46,10 +47,14 @@ def order_load_side_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         waiting_equal_rows=F.col("s") == F.lit("Waiting"),
         waiting_match_rows=F.col("s").rlike("Waiting"),
     ).withColumnRenamed("rows", "joined_rows")
-    item_rows = items.agg(F.count(F.lit(1)).alias("items_rows"))
-    order_rows = orders.agg(F.count(F.lit(1)).alias("orders_rows"))
-    return item_rows.crossJoin(order_rows).crossJoin(joined_counts).select(
-        "items_rows", "orders_rows", "joined_rows", "waiting_equal_rows", "waiting_match_rows"
+    item_rows = items.agg(F.count(F.lit(1))).scalar()
+    order_rows = orders.agg(F.count(F.lit(1))).scalar()
+    return joined_counts.select(
+        item_rows.alias("items_rows"),
+        order_rows.alias("orders_rows"),
+        "joined_rows",
+        "waiting_equal_rows",
+        "waiting_match_rows",
     )
 
 
