@@ -31,9 +31,22 @@ class WarehouseTable:
         return self.name or self.path
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Ask the Hadoop file system whether ``path`` exists; None where that is not reachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:
+        return None
+
+
 def exists(spark: SparkSession, table: WarehouseTable) -> bool:
     if table.name:
         return spark.catalog.tableExists(table.name)
+    if _path_exists(spark, table.path) is False:
+        return False
     try:
         spark.read.format(table.format).options(**table.options).load(table.path).schema
         return True
