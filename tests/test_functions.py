@@ -134,3 +134,30 @@ def test_since_year_is_pushed_to_scan(spark, small_tables):
     df = spark.read.parquet(f"{small_tables}/question_posts.parquet").where(since_year("creation_date", 2014))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(creation_date" in plan
+
+
+def test_user_function_agrees_with_native(spark, small_tables):
+    import pandas as pd
+
+    from ordermill.functions.udfs import register_scalar_udf, register_usd_function, scalar_udf
+    from ordermill.tables import read_table
+
+    items = read_table(spark, small_tables, "order_items")
+    halve = scalar_udf(lambda s: s / 2.0, "double")
+    got = items.select((halve("order_item_subtotal") == F.col("order_item_subtotal") / 2).alias("same"))
+    assert got.where(~F.col("same")).count() == 0
+    register_scalar_udf(spark, "halve_amount", lambda s: s / 2.0, "double")
+    name = register_usd_function(spark, "to_usd_test", 80.0)
+    items.createOrReplaceTempView("items_for_udf")
+    rows = spark.sql(
+        f"SELECT order_item_subtotal AS a, halve_amount(order_item_subtotal) AS h, {name}(order_item_subtotal) AS u "
+        "FROM items_for_udf"
+    ).toPandas()
+    expected_h = rows["a"] / 2.0
+    expected_u = rows["a"] / 80.0
+    assert ((rows["h"] - expected_h).abs().fillna(0) < 1e-12).all()
+    assert ((rows["u"] - expected_u).abs().fillna(0) < 1e-12).all()
+    assert rows["u"].isna().equals(rows["a"].isna())
+    assert isinstance(rows, pd.DataFrame)
+    with pytest.raises(ValueError):
+        register_usd_function(spark, "bad name", 80.0)
