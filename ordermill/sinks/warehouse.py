@@ -54,14 +54,23 @@ def exists(spark: SparkSession, table: WarehouseTable) -> bool:
         return False
 
 
+BUCKET = "__bucket"
+
+
 def read(spark: SparkSession, table: WarehouseTable, merge_schema: bool = False) -> DataFrame:
-    """The table's rows; ``merge_schema`` reads a folder whose files gained columns over time."""
+    """The table's rows; ``merge_schema`` reads a folder whose files gained columns over time.
+
+    The hash-bucket partition column of tables written by a bucketed merge is
+    not part of the rows and is left out.
+    """
     if table.name:
-        return spark.table(table.name)
-    reader = spark.read.format(table.format).options(**table.options)
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.load(table.path)
+        df = spark.table(table.name)
+    else:
+        reader = spark.read.format(table.format).options(**table.options)
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        df = reader.load(table.path)
+    return df.drop(BUCKET) if BUCKET in df.columns else df
 
 
 def row_count(spark: SparkSession, table: WarehouseTable) -> int:
@@ -138,12 +147,17 @@ def append_widening(spark: SparkSession, df: DataFrame, table: WarehouseTable) -
     append(ordered, table)
 
 
+def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
 def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,
     table: WarehouseTable,
     key: str | list[str],
     deletes: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Upsert: a new key inserts its row, a known key replaces the stored row.
 
@@ -153,8 +167,17 @@ def merge_by_key(
     table is the stored rows whose key is not touched, plus the updates; it
     is checkpointed and then written over the table, so a rerun with the same
     updates leaves the same contents.
+
+    With ``buckets`` the table is stored partitioned by a hash bucket of the
+    key (a folder table), and a merge reads and rewrites only the buckets
+    its keys fall into: small, frequent merges into a large table (streaming
+    batches) cost the size of the touched buckets, not of the table.  The
+    list of touched buckets has at most ``buckets`` entries.
     """
     keys_cols = [key] if isinstance(key, str) else list(key)
+    if buckets:
+        _merge_buckets(spark, updates, table, keys_cols, deletes, buckets)
+        return
     latest = updates.dropDuplicates(keys_cols)
     if not exists(spark, table):
         overwrite(latest, table)
@@ -170,3 +193,37 @@ def merge_by_key(
         cond = term if cond is None else cond & term
     kept = stored.join(touched, cond, "left_anti")
     overwrite(kept.unionByName(latest.select(*stored.columns)), table, reads_target=True)
+
+
+def _merge_buckets(
+    spark: SparkSession,
+    updates: DataFrame,
+    table: WarehouseTable,
+    keys_cols: list[str],
+    deletes: DataFrame | None,
+    buckets: int,
+) -> None:
+    if table.name:
+        raise ValueError("bucketed merges need a folder table (path)")
+    latest = _bucketed(updates.dropDuplicates(keys_cols), keys_cols, buckets)
+    if not exists(spark, table):
+        overwrite(latest, table, partition_by=[BUCKET])
+        return
+    touched = latest.select(*keys_cols)
+    if deletes is not None:
+        touched = touched.unionByName(deletes.select(*keys_cols))
+    touched = _bucketed(touched, keys_cols, buckets)
+    hit = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    if not hit:
+        return
+    stored = (
+        spark.read.format(table.format).options(**table.options).load(table.path).where(F.col(BUCKET).isin(hit))
+    )
+    renamed = touched.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys_cols)])
+    cond = None
+    for i, c in enumerate(keys_cols):
+        term = stored[c].eqNullSafe(renamed[f"__k{i}"])
+        cond = term if cond is None else cond & term
+    kept = stored.join(renamed, cond, "left_anti")
+    merged = cut_lineage(kept.unionByName(latest.select(*stored.columns)))
+    overwrite_partitions(merged, table, [BUCKET])

@@ -18,7 +18,7 @@ from ordermill.functions.tags import tag_set
 from ordermill.functions.time import calendar_day, instant_of, wall_clock_of
 from ordermill.operators.changes import apply_summary, summarise_changes
 from ordermill.plans.sales_reports import TYPED_COLUMNS, parse_sale_rows
-from ordermill.sinks.warehouse import WarehouseTable, exists, merge_by_key, overwrite, read
+from ordermill.sinks.warehouse import WarehouseTable, exists, merge_by_key, read
 from ordermill.tables import SCHEMAS
 
 
@@ -79,9 +79,14 @@ def start_change_dedupe(
     return _start(writer.outputMode("append"), available_now, interval)
 
 
-def _upsert_batch(spark: SparkSession, target: WarehouseTable, key):
+# Streaming targets are merged batch after batch; they are stored in hash
+# buckets of their key so that a batch rewrites only the buckets it touches.
+TARGET_BUCKETS = 16
+
+
+def _upsert_batch(spark: SparkSession, target: WarehouseTable, key, buckets: int = TARGET_BUCKETS):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, target, key)
+        merge_by_key(spark, batch, target, key, buckets=buckets)
 
     return merge
 
@@ -197,9 +202,10 @@ def start_sale_report_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_sale_rows(batch.dropDuplicates(["report_index"])).persist()
         try:
-            merge_by_key(spark, parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS), target, "sale_index")
+            typed = parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+            merge_by_key(spark, typed, target, "sale_index", buckets=TARGET_BUCKETS)
             bad = parsed.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
-            merge_by_key(spark, bad, quarantine, "report_index")
+            merge_by_key(spark, bad, quarantine, "report_index", buckets=TARGET_BUCKETS)
         finally:
             parsed.unpersist()
 
@@ -229,14 +235,14 @@ def start_order_changes_upsert(
     changes = file_stream(spark, source, SCHEMAS["order_changes"])
     summaries = summarise_changes(changes)
     if not exists(spark, target):
-        overwrite(read(spark, base), target)
+        merge_by_key(spark, read(spark, base), target, "order_id", buckets=TARGET_BUCKETS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("order_id")
         starting = read(spark, base).join(touched, "order_id", "left_semi")
         current = apply_summary(starting, batch)
         gone = touched.join(current.select("order_id"), "order_id", "left_anti")
-        merge_by_key(spark, current, target, "order_id", deletes=gone)
+        merge_by_key(spark, current, target, "order_id", deletes=gone, buckets=TARGET_BUCKETS)
 
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now, interval)

@@ -137,3 +137,21 @@ def test_csv_header_scan_keeps_strings(spark):
     back = csv_header_scan(spark, path)
     assert back.columns == ["a", "b", "c", "GROSS AMT"]
     assert [tuple(r) for r in back.collect()] == [("1", "", None, "x y")]
+
+
+def test_bucketed_merge_rewrites_touched_buckets_only(spark):
+    target = WarehouseTable(path=fresh("bucketed"))
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(200)] + [(None, "n")], "k BIGINT, v STRING")
+    merge_by_key(spark, base, target, "k", buckets=16)
+    merge_by_key(spark, base, target, "k", buckets=16)
+    assert read(spark, target).count() == 201
+    files_before = {p for p in spark.read.parquet(target.path).inputFiles()}
+    update = spark.createDataFrame([(5, "five"), (500, "new")], "k BIGINT, v STRING")
+    merge_by_key(spark, update, target, "k", deletes=spark.createDataFrame([(7,)], "k BIGINT"), buckets=16)
+    got = {r.k: r.v for r in read(spark, target).collect()}
+    want = {i: f"v{i}" for i in range(200) if i != 7}
+    want.update({5: "five", 500: "new", None: "n"})
+    assert got == want
+    files_after = {p for p in spark.read.parquet(target.path).inputFiles()}
+    assert len(files_before & files_after) > 0
+    assert read(spark, target).columns == ["k", "v"]
