@@ -15,6 +15,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ordermill-warehouse-"))
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     conf_dir = session.conf.get("spark.checkpoint.dir", None)
