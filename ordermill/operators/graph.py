@@ -19,24 +19,37 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-independent hash sums of a set of edges; equal sets have equal fingerprints."""
+    h = F.xxhash64("src", "dst").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h), F.sum(F.xxhash64("dst", "src").cast("decimal(20,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``component``: the least node id of each node's connected component.
 
-    Minimum-label propagation: every node repeatedly takes the least label
-    among itself and its neighbours until no label changes; the number of
-    rounds is bounded by the graph's diameter.
+    Alternates two steps until the edges stop changing: every node links its
+    larger neighbours to its least neighbour, then every node links its smaller
+    neighbours and itself to the least of them.  Each component ends as a star
+    around its least node.  The number of rounds grows with the logarithm of
+    the number of nodes, not with the diameter, and is not limited.
     """
-    arcs = cut_lineage(undirected(edges))
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offered = arcs.join(labels, arcs["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        best = cut_lineage(best)
-        changed = best.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = best
-        if changed.isEmpty():
+    links = cut_lineage(undirected(edges).where(F.col("src") > F.col("dst")))
+    seen = _fingerprint(links)
+    while seen[0]:
+        arcs = undirected(links)
+        least = arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+        larger = arcs.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        larger = larger.where(F.col("src") != F.col("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("least"))
+        smaller = larger.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        links = cut_lineage(smaller.unionByName(least.withColumnRenamed("least", "dst")).distinct())
+        now = _fingerprint(links)
+        if now == seen:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = now
+    stars = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(
