@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import find_passages
+from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.tables import read_table
 
 
@@ -21,3 +22,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.sort_array("found.items")), 256).alias("items_sha256"),
         (F.size("found.words") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by three quarters or more."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
