@@ -13,14 +13,13 @@ has come back: an n-gram of one document cannot link anything, it only takes a
 place at the front of the order.
 
 Documents with equal sets are one class.  Within a group of near copies, each
-class is first compared with the one that shares most of its prefix among the
-least ids; pairs that this has connected need no comparison, since the result
+class is first compared with the one in their middle, whose n-grams most others
+have; pairs that this has connected need no comparison, since the result
 is the groups.  All other pairs of a prefix n-gram are compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,22 +39,28 @@ PACKED_BITS = 40
 #: N-grams that one task packs at a time.
 PACK_GRAMS = 2_000_000
 #: Ranges of hash values by which the overlap of two sets is bounded.
-RANGES = 16
+RANGES = 32
 
+SETS = "id bigint, n bigint, inside bigint, odd double, ranges array<int>, tokens array<bigint>"
 PACKED = "bucket int, ids binary, counts binary, sizes binary, tokens binary, spread binary"
 
 
 def gram_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of the distinct n-grams of each text, sorted; a shorter text is one n-gram."""
     counts, keys = found.counts, []
-    owner = found.owner().astype(np.uint64) << np.uint64(GRAM_BITS)
-    left = np.repeat(found.first[1:], counts) - np.arange(len(found.hash))
-    for n in range(1, size + 1):
-        h = grams(found.hash, n)
-        at = left[: len(h)] >= n if n == size else (left[: len(h)] == n) & (counts[(owner[: len(h)] >> np.uint64(GRAM_BITS)).astype(np.int64)] == n)
-        at = np.flatnonzero(at)
-        if len(at):
-            keys.append(owner[at] | (h[at] >> np.uint64(64 - GRAM_BITS)))
+    owner = np.arange(len(counts), dtype=np.uint64) << np.uint64(GRAM_BITS)
+    h = grams(found.hash, size)
+    if len(h):
+        at = np.ones(len(found.hash) + 1, dtype=bool)
+        for k in range(1, size):
+            at[found.first[1:][counts >= size] - k] = False
+        at = np.flatnonzero(at[: len(h)] & np.repeat(counts >= size, counts)[: len(h)])
+        keys.append(np.repeat(owner, counts)[at] | (h[at] >> np.uint64(64 - GRAM_BITS)))
+    for n in range(1, size):
+        short = np.flatnonzero(counts == n)
+        if len(short):
+            at = (found.first[short][:, None] + np.arange(n)).reshape(-1)
+            keys.append(owner[short] | (grams(found.hash[at], n)[::n] >> np.uint64(64 - GRAM_BITS)))
     key = np.unique(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.uint64)
     return (key >> np.uint64(GRAM_BITS)).astype(np.int64), key & np.uint64(2**GRAM_BITS - 1)
 
@@ -224,6 +229,8 @@ def _sorted_sets(percent: int):
             return
         chosen = np.isin(ids, np.concatenate(leaders))
         ids, sizes, tokens, spread = ids[chosen], sizes[chosen], tokens[chosen], spread[chosen]
+        if not len(ids):
+            return
         order = np.lexsort((tokens, spread, ids))
         ids, sizes, tokens = ids[order], sizes[order], tokens[order].view(np.int64)
         start, count = _runs(ids)
@@ -231,10 +238,18 @@ def _sorted_sets(percent: int):
         inside = np.minimum(count, prefix_length(n, percent) - (n - count))
         keep = inside > 0
         kept = np.repeat(keep, count)
+        # How many members few documents have: least for the text that others are copies of.
+        odd = (n - count + np.add.reduceat(1 / spread[order], start)) / n
+        ranges = np.zeros((len(start), RANGES), dtype=np.int32)
+        np.add.at(ranges, (np.repeat(np.arange(len(start)), count), (tokens >> 4) & (RANGES - 1)), 1)
         offsets = pa.array(np.concatenate(([0], np.cumsum(count[keep]))).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[start][keep]), pa.array(n[keep]), pa.array(inside[keep]), pa.ListArray.from_arrays(offsets, pa.array(tokens[kept]))],
-            names=["id", "n", "inside", "tokens"],
+            [
+                *(pa.array(x[keep]) for x in (ids[start], n, inside, odd)),
+                pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * RANGES), pa.array(ranges[keep].reshape(-1))),
+                pa.ListArray.from_arrays(offsets, pa.array(tokens[kept])),
+            ],
+            names=["id", "n", "inside", "odd", "ranges", "tokens"],
         )
 
     return run
@@ -244,26 +259,30 @@ def _linked(percent: int):
     """Whether two sets link, by their sizes and shared n-grams (any order)."""
 
     def run(n: pa.Array, tokens: pa.Array, other_n: pa.Array, other: pa.Array) -> pa.Array:
-        out = np.zeros(len(n), dtype=bool)
         need = -(-percent * (n.to_numpy() + other_n.to_numpy()) // (100 + percent))
-        for i in range(len(out)):
-            a, b = tokens[i].values.to_numpy(), other[i].values.to_numpy()
-            # Suffix filter: no more can be common than the smaller count in each range of hash values.
-            ranges = [np.bincount((x >> 4) & (RANGES - 1), minlength=RANGES) for x in (a, b)]
-            if np.minimum(*ranges).sum() >= need[i]:
-                out[i] = len(np.intersect1d(a, b, assume_unique=True)) >= need[i]
-        return pa.array(out)
+        common = [len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True)) for a, b in zip(tokens, other)]
+        return pa.array(np.array(common, dtype=np.int64) >= need)
 
     return F.arrow_udf(run, "boolean")
 
 
 def _filtered(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for two members that share an n-gram at places ``pos``."""
+    """Length and positional filter for two members that share an n-gram at places ``pos``.
+
+    No more can be common than comes before and after these places in both
+    sets, nor than the n-grams ``have`` that either set shares with any other.
+    """
     n, m, i, j = (F.col(c) for c in (f"{a}.n", f"{b}.n", f"{a}.pos", f"{b}.pos"))
-    most = F.least(i, j) + 1 + F.least(n - i, m - j) - 1
+    most = F.least(F.least(i, j) + F.least(n - i, m - j), F.col(f"{a}.have"), F.col(f"{b}.have"))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
+def _suffix_filtered(a: str, b: str, percent: int) -> Column:
+    """Suffix filter: in each range of hash values no more can be common than the smaller count."""
+    most = F.aggregate(F.zip_with(f"{a}_ranges", f"{b}_ranges", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``src``, ``dst``) whose sets link."""
     one = sets.select(F.col("id").alias("src"), F.col("n").alias("n1"), F.col("tokens").alias("t1"))
@@ -296,18 +315,21 @@ def near_duplicate_groups(
     shared = dealt.mapInArrow(_return_shared(buckets), PACKED)
     leaders = classes.select("leader").mapInArrow(_deal_ids(buckets), PACKED)
     back = shared.unionByName(leaders).repartitionById(buckets, F.col("bucket"))
-    sets = cut_lineage(back.mapInArrow(_sorted_sets(percent), "id bigint, n bigint, inside bigint, tokens array<bigint>"))
+    sets = cut_lineage(back.mapInArrow(_sorted_sets(percent), SETS))
 
-    members = sets.select("id", "n", F.posexplode(F.slice("tokens", F.lit(1), F.col("inside").cast("int"))).alias("k", "token"), (F.col("n") - F.size("tokens")).alias("own"))
-    members = members.select("token", F.struct("id", "n", (F.col("own") + F.col("k")).alias("pos")).alias("m"))
-    hubs = members.groupBy("token").agg(F.min("m").alias("hub"), F.count(F.lit(1)).alias("have")).where("have > 1")
+    have = F.size("tokens")
+    prefix = F.posexplode(F.slice("tokens", F.lit(1), F.col("inside").cast("int"))).alias("k", "token")
+    members = sets.select("id", "n", "odd", have.alias("have"), prefix)
+    members = members.select("token", F.struct("odd", "id", "n", (F.col("n") - F.col("have") + F.col("k")).alias("pos"), "have").alias("m"))
+    hubs = members.groupBy("token").agg(F.min("m").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     near = members.join(hubs, "token").where(F.col("m.id") != F.col("hub.id")).where(_filtered("m", "hub", percent))
     best = near.groupBy(F.col("m.id").alias("src"), F.col("hub.id").alias("dst")).agg(F.count(F.lit(1)).alias("common"))
     best = best.groupBy("src").agg(F.max_by("dst", F.struct("common", -F.col("dst"))).alias("dst"))
     links = cut_lineage(_verified(best, sets, percent))
 
     groups = cut_lineage(connected_components(sets.select(F.col("id").alias("node")), links))
-    rest = cut_lineage(_verified(_pairs_between_groups(members, groups, percent), sets, percent))
+    placed = groups.join(sets.select(F.col("id").alias("node"), "ranges"), "node")
+    rest = cut_lineage(_verified(_pairs_between_groups(members, placed, percent), sets, percent))
     groups = connected_components(groups.select("node"), links.unionByName(rest))
 
     result = signed.join(classes, ["a", "b", "n"], "left").join(groups, F.col("leader") == F.col("node"), "left")
@@ -320,11 +342,12 @@ def _pairs_between_groups(members: DataFrame, groups: DataFrame, percent: int) -
     Members of an n-gram's largest group need no comparison with each other, so
     only those outside it are joined with all members.
     """
-    held = members.join(groups, F.col("m.id") == F.col("node")).select("token", "m", "component")
+    held = members.join(groups, F.col("m.id") == F.col("node")).select("token", "m", "component", "ranges")
     sizes = held.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed_tokens = sizes.groupBy("token").agg(F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     held = held.join(mixed_tokens.select("token", "largest"), "token")
-    outside = held.where("component != largest").select("token", F.col("m").alias("x"), F.col("component").alias("cx"))
-    everyone = held.select("token", F.col("m").alias("y"), F.col("component").alias("cy"), "largest")
+    outside = held.where("component != largest").select("token", F.col("m").alias("x"), F.col("component").alias("cx"), F.col("ranges").alias("x_ranges"))
+    everyone = held.select("token", F.col("m").alias("y"), F.col("component").alias("cy"), F.col("ranges").alias("y_ranges"), "largest")
     pairs = outside.join(everyone, "token").where("cx != cy and (cy = largest or x.id < y.id)").where(_filtered("x", "y", percent))
+    pairs = pairs.where(_suffix_filtered("x", "y", percent))
     return pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
