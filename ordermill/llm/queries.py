@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import find_passages
+from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.near_duplicates import near_duplicate_groups
+from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.tables import read_table
+from ordermill.llm.token_counts import token_count
+from ordermill.session import scratch_path
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +34,40 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document under the lower-case word tokenizer, and whether they exceed 2,048."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = documents.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(spark, F.col("text"), tokenizer).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the documents by a checksum of their id."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    trees = train_context_trees(documents.where(~held_out), "doc_id", "text", "lang")
+    found = documents.select("doc_id", held_out.alias("held_out"), language(F.col("text"), trees, spark).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written in random order to eight shards of equal row counts, with a digest of each row."""
+    documents = read_table(spark, tables_dir, "documents")
+    size = "coalesce(octet_length(text), 0) + 1"
+    written = write_shuffled_shards(documents, scratch_path(spark, "shards"), key="doc_id", size=size)
+    return written.select(
+        "doc_id",
+        F.expr(size).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
