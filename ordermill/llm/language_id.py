@@ -79,9 +79,11 @@ def train_context_trees(labelled: DataFrame, id_col: str, text_col: str, lang_co
     task counts; the counts alone return to the caller.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    rows = rows.where("lang is not null and length(text) > 0").withColumn("pick", F.xxhash64("id"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "id"))
-    sample = rows.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    rows = rows.where("lang is not null and length(text) > 0")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = rows.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    # The broadcast side has texts_per_language rows for each language.
+    sample = rows.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"])
 
     def count_bytes(table: pa.Table) -> pa.Table:
         data, _ = utf8(table.column("text").combine_chunks())

@@ -104,15 +104,10 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk, "size": size, "counts": totals[end - len(mine) : end].astype(kind).tobytes(), "grams": kind.encode()}], schema=_SENT)
 
 
-def _own_counts(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """How often the text of each n-gram has it."""
-    order = np.lexsort((keys, owner))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)
-    start = np.flatnonzero(new)
-    out = np.empty(len(keys), dtype=np.int64)
-    out[order] = np.repeat(np.diff(np.append(start, len(keys))), np.diff(np.append(start, len(keys))))
-    return out
+def _own_counts(owner: np.ndarray, number: np.ndarray, n: int) -> np.ndarray:
+    """How often the text of each n-gram has it; ``number`` tells the ``n`` distinct n-grams apart."""
+    _, place, counts = np.unique(owner * n + number, return_inverse=True, return_counts=True)
+    return counts[place]
 
 
 def _score(order: int, buckets: int, backoff: float, n_words: int):
@@ -135,7 +130,7 @@ def _score(order: int, buckets: int, backoff: float, n_words: int):
                 keys = _keys(h, buckets)
                 _, place = np.unique(keys, return_inverse=True)
                 totals = np.concatenate([c for _, c in sorted(found[size], key=lambda x: x[0])]).astype(np.int64)
-                counts[at] = totals[place] - _own_counts(owner[at], keys)
+                counts[at] = totals[place] - _own_counts(owner[at], place, len(totals))
             others.append(counts)
         score = np.log(0.5 / elsewhere) + np.log(backoff) * (order - 1)  # a word that no other document has
         level = np.zeros(len(hashes), dtype=np.int64)
@@ -158,7 +153,7 @@ def _score(order: int, buckets: int, backoff: float, n_words: int):
 
 
 def backoff_scores(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, backoff: float = 0.4, chunk_bytes: int = 16_000_000
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, backoff: float = 0.4, chunk_bytes: int = 8_000_000
 ) -> DataFrame:
     """``id, n_words, log_score, matched``: per document, the summed natural logarithm of its words' scores.
 

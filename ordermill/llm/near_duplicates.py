@@ -12,7 +12,7 @@ as packed arrays dealt out by their hash, and only those that a second document
 has come back: an n-gram of one document cannot link anything, it only takes a
 place at the front of the order.
 
-Documents with equal sets are one class.  Within a group of near copies, each
+Documents with equal sets are one class, known by a 64-bit hash of the set.  Within a group of near copies, each
 class is first compared with the one in their middle, whose n-grams most others
 have; pairs that this has connected need no comparison, since the result
 is the groups.  All other pairs of a prefix n-gram are compared.
@@ -39,9 +39,9 @@ PACKED_BITS = 40
 #: N-grams that one task packs at a time.
 PACK_GRAMS = 2_000_000
 #: Ranges of hash values by which the overlap of two sets is bounded.
-RANGES = 32
+RANGES = 64
 
-SETS = "id bigint, n bigint, inside bigint, odd double, ranges array<int>, tokens array<bigint>"
+SETS = "id bigint, n bigint, inside bigint, odd double, ranges array<smallint>, tokens array<bigint>"
 PACKED = "bucket int, ids binary, counts binary, sizes binary, tokens binary, spread binary"
 
 
@@ -95,7 +95,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, spread: np.ndarray | None = None) -> Iterator[dict]:
-    """One row for each bucket: its document ids, how many tokens each has, the sizes of their sets, the tokens."""
+    """One row for each bucket: its class ids, how many tokens each has, the sizes of their sets, the tokens."""
     order = np.argsort(bucket, kind="stable")
     bucket, ids, sizes, tokens = bucket[order], ids[order], sizes[order], tokens[order]
     for start, count in zip(*_runs(bucket)):
@@ -103,7 +103,7 @@ def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, tokens: np.n
         first, counts = _runs(ids[part])
         yield {
             "bucket": int(bucket[start]),
-            "ids": np.diff(ids[part][first], prepend=0).tobytes(),
+            "ids": ids[part][first].tobytes(),
             "counts": counts.astype(np.uint32).tobytes(),
             "sizes": sizes[part][first].astype(np.uint32).tobytes(),
             "tokens": np.ascontiguousarray(tokens[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 6 if spread is not None else 5]).tobytes(),
@@ -112,7 +112,7 @@ def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, tokens: np.n
 
 
 def _unpacked(rows: list[dict]) -> tuple[np.ndarray, ...]:
-    """Bucket, document id, set size, token and spread of every token in ``rows``."""
+    """Bucket, class id, set size, token and spread of every token in ``rows``."""
     parts: list[list[np.ndarray]] = [[], [], [], [], []]
     for r in rows:
         counts = np.frombuffer(r["counts"], np.uint32)
@@ -120,7 +120,7 @@ def _unpacked(rows: list[dict]) -> tuple[np.ndarray, ...]:
         tokens = np.zeros((n, 8), dtype=np.uint8)
         tokens[:, :width] = np.frombuffer(r["tokens"], np.uint8).reshape(n, width)
         parts[0].append(np.full(n, r["bucket"], dtype=np.uint64))
-        parts[1].append(np.repeat(np.cumsum(np.frombuffer(r["ids"], np.int64)), counts))
+        parts[1].append(np.repeat(np.frombuffer(r["ids"], np.int64), counts))
         parts[2].append(np.repeat(np.frombuffer(r["sizes"], np.uint32), counts).astype(np.int64))
         parts[3].append(tokens.reshape(-1).view("<u8"))
         parts[4].append(np.frombuffer(r["spread"], np.uint32) if width == 6 else np.zeros(n, dtype=np.uint32))
@@ -139,15 +139,12 @@ def _deal_by_gram(size: int, buckets: int):
     """Pack the n-grams of a partition's documents by the bucket of their hash; equal sets of one pack go once."""
 
     def pack(have: list[tuple[np.ndarray, ...]]) -> list[dict]:
-        ids, n, a, b = (np.concatenate([h[k] for h in have]) for k in range(4))
-        order = np.lexsort((ids, n, b, a))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1]) | (n[order][1:] != n[order][:-1])
-        keep = np.zeros(len(order), dtype=bool)
-        keep[order[new]] = True
+        n, ids = (np.concatenate([h[k] for h in have]) for k in range(2))
+        keep = np.zeros(len(ids), dtype=bool)
+        keep[np.unique(ids, return_index=True)[1]] = True
         at = np.cumsum([0, *(len(h[0]) for h in have)])
-        owner = np.concatenate([h[4] + k for h, k in zip(have, at)])
-        tokens = np.concatenate([h[5] for h in have])[keep[owner]]
+        owner = np.concatenate([h[2] + k for h, k in zip(have, at)])
+        tokens = np.concatenate([h[3] for h in have])[keep[owner]]
         owner = owner[keep[owner]]
         bucket = (tokens % np.uint64(buckets)).astype(_small(buckets))
         return list(_packed(bucket, ids[owner], n[owner], (tokens // np.uint64(buckets)) & np.uint64(2**PACKED_BITS - 1)))
@@ -155,10 +152,9 @@ def _deal_by_gram(size: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         have, total = [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at, texts in slices(batch.column(1)):
+            for _, texts in slices(batch.column(0)):
                 owner, tokens = gram_sets(words(texts, NOT_SPACE, lower=True), size)
-                have.append((ids[at : at + len(texts)], *_signatures(owner, tokens, len(texts)), owner, tokens))
+                have.append((*_signatures(owner, tokens, len(texts))[:2], owner, tokens))
                 total += len(tokens) + len(texts)
                 if total >= PACK_GRAMS:
                     yield _batch(pack(have))
@@ -177,7 +173,7 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
 
 
 def _return_shared(buckets: int):
-    """Of all n-grams of a bucket, send back those of two documents or more, by document, with the number of documents."""
+    """Of all n-grams of a bucket, send back those of two classes or more, by class, with the number of classes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, ids, sizes, tokens, _ = _unpacked([r for b in batches for r in b.to_pylist()])
@@ -185,8 +181,12 @@ def _return_shared(buckets: int):
             return
         tokens = tokens | bucket << np.uint64(PACKED_BITS)
         order = np.argsort(tokens)
-        start, count = _runs(tokens[order])
-        spread = np.repeat(count, count)
+        order = order[np.repeat(count := _runs(tokens[order])[1], count) > 1]
+        order = order[np.lexsort((ids[order], tokens[order]))]
+        new = np.ones(len(order), dtype=bool)  # a class comes from every task that holds a copy
+        new[1:] = (np.diff(tokens[order]) != 0) | (np.diff(ids[order]) != 0)
+        order = order[new]
+        spread = np.repeat(count := _runs(tokens[order])[1], count)
         order, spread = order[spread > 1], spread[spread > 1]
         by_id = np.argsort(ids[order], kind="stable")
         order, spread = order[by_id], spread[by_id]
@@ -195,40 +195,16 @@ def _return_shared(buckets: int):
     return run
 
 
-def _deal_ids(buckets: int):
-    """Pack the ids of class representatives for the buckets of their documents; they carry no tokens."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.sort(batch.column(0).to_numpy(zero_copy_only=False))
-            bucket = _bucket_of(ids, buckets)
-            order = np.argsort(bucket, kind="stable")
-            ids, bucket = ids[order], bucket[order]
-            yield _batch([{"bucket": int(bucket[s]), "ids": np.diff(ids[s : s + n], prepend=0).tobytes()} for s, n in zip(*_runs(bucket))])
-
-    return run
-
-
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of the rarest members of a set of ``n`` must hold one of any set it links with."""
     return n - -(-percent * n // 100) + 1
 
 
 def _sorted_sets(percent: int):
-    """For each representative that can link: its shared n-grams, rarest first, and how many of them its prefix holds."""
+    """For each class that can link: its shared n-grams, rarest first, and how many of them its prefix holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, leaders = [], [np.zeros(0, dtype=np.int64)]
-        for r in (r for b in batches for r in b.to_pylist()):
-            if r["tokens"] is None:
-                leaders.append(np.cumsum(np.frombuffer(r["ids"], np.int64)))
-            else:
-                rows.append(r)
-        _, ids, sizes, tokens, spread = _unpacked(rows)
-        if not len(ids):
-            return
-        chosen = np.isin(ids, np.concatenate(leaders))
-        ids, sizes, tokens, spread = ids[chosen], sizes[chosen], tokens[chosen], spread[chosen]
+        _, ids, sizes, tokens, spread = _unpacked([r for b in batches for r in b.to_pylist()])
         if not len(ids):
             return
         order = np.lexsort((tokens, spread, ids))
@@ -246,7 +222,7 @@ def _sorted_sets(percent: int):
         yield pa.RecordBatch.from_arrays(
             [
                 *(pa.array(x[keep]) for x in (ids[start], n, inside, odd)),
-                pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * RANGES), pa.array(ranges[keep].reshape(-1))),
+                pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * RANGES), pa.array(np.minimum(ranges[keep], 2**15 - 1).astype(np.int16).reshape(-1))),
                 pa.ListArray.from_arrays(offsets, pa.array(tokens[kept])),
             ],
             names=["id", "n", "inside", "odd", "ranges", "tokens"],
@@ -278,9 +254,13 @@ def _filtered(a: str, b: str, percent: int) -> Column:
 
 
 def _suffix_filtered(a: str, b: str, percent: int) -> Column:
-    """Suffix filter: in each range of hash values no more can be common than the smaller count."""
-    most = F.aggregate(F.zip_with(f"{a}_ranges", f"{b}_ranges", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    """Suffix filter: in each range of hash values no more can be common than the smaller count.
+
+    The counts are exact for sets of fewer than 2**15; larger ones pass.
+    """
+    most = F.aggregate(F.zip_with(f"{a}_ranges", f"{b}_ranges", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda total, x: total + x)
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (F.greatest(n, m) >= 2**15) | ((100 + percent) * most >= percent * (n + m))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -309,12 +289,9 @@ def near_duplicate_groups(
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(texts.select("id", gram_set_signature(F.col("text"), size).alias("s")).select("id", "s.*"))
-    classes = signed.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("leader"))
 
-    dealt = texts.mapInArrow(_deal_by_gram(size, buckets), PACKED).repartitionById(buckets, F.col("bucket"))
-    shared = dealt.mapInArrow(_return_shared(buckets), PACKED)
-    leaders = classes.select("leader").mapInArrow(_deal_ids(buckets), PACKED)
-    back = shared.unionByName(leaders).repartitionById(buckets, F.col("bucket"))
+    dealt = texts.select("text").mapInArrow(_deal_by_gram(size, buckets), PACKED).repartitionById(buckets, F.col("bucket"))
+    back = dealt.mapInArrow(_return_shared(buckets), PACKED).repartitionById(buckets, F.col("bucket"))
     sets = cut_lineage(back.mapInArrow(_sorted_sets(percent), SETS))
 
     have = F.size("tokens")
@@ -332,8 +309,11 @@ def near_duplicate_groups(
     rest = cut_lineage(_verified(_pairs_between_groups(members, placed, percent), sets, percent))
     groups = connected_components(groups.select("node"), links.unionByName(rest))
 
-    result = signed.join(classes, ["a", "b", "n"], "left").join(groups, F.col("leader") == F.col("node"), "left")
-    return result.select("id", "n", F.coalesce("component", "leader", "id").alias("component"))
+    classes = signed.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("least"))
+    placed = classes.join(groups, F.col("a") == F.col("node"), "left")
+    named = placed.where("component is not null").groupBy("component").agg(F.min("least").alias("first"))
+    placed = placed.join(named, "component", "left").select("a", "b", "n", F.coalesce("first", "least").alias("component"))
+    return signed.join(placed, ["a", "b", "n"], "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 
 def _pairs_between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import find_passages
 from ordermill.llm.language_id import language, train_context_trees
+from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.tables import read_table
 from ordermill.llm.token_counts import token_count
+from ordermill.llm.toxicity import toxicity, train_toxicity
 from ordermill.session import scratch_path
 
 
@@ -71,3 +73,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def corpus_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the n-grams of all other documents foretell each document, in total and for each word."""
+    scores = backoff_scores(read_table(spark, tables_dir, "documents"))
+    mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score")
+    return scores.select(F.col("id").alias("doc_id"), "n_words", "log_score", mean, "matched")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labels of three quarters of the documents by a checksum of their id."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labelled = documents.where(~held_out).join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = train_toxicity(labelled, "doc_id", "text", "toxic")
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
