@@ -11,12 +11,16 @@ from ordermill.llm.decontamination import find_passages
 from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
+from ordermill.llm.quality import chi_square_quantile, outlier_distances, text_statistics
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.tables import read_table
 from ordermill.llm.token_counts import token_count
 from ordermill.llm.toxicity import toxicity, train_toxicity
 from ordermill.session import scratch_path
 
+#: Normal quantile beyond which a document is an outlier: one ordinary document in about a million.
+OUTLIER_Z = 4.75
+
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that lie in ten-word passages of ``benchmark`` items, and a digest of those items."""
@@ -90,3 +94,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity(labelled, "doc_id", "text", "toxic")
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is kept: neither too short or repetitive nor an outlier."""
+    documents = read_table(spark, tables_dir, "documents")
+    counted = documents.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("s")).select("doc_id", "lang", "source", "s.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counted = counted.withColumn("base_failed", failed).withColumn("usable", ~failed)
+    judged = outlier_distances(counted, "vector", ["lang", "source"], "usable")
+    inside = F.coalesce(F.col("distance") <= chi_square_quantile(OUTLIER_Z, 6), F.lit(True))
+    return judged.withColumn("kept", ~F.col("base_failed") & inside).drop("lang", "source", "vector", "usable")
