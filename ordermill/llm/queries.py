@@ -11,6 +11,7 @@ from ordermill.llm.decontamination import find_passages
 from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
+from ordermill.llm.personal_data import KINDS, count_of, personal_data_spans, spans_text
 from ordermill.llm.quality import chi_square_quantile, outlier_distances, text_statistics
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.tables import read_table
@@ -105,3 +106,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = outlier_distances(counted, "vector", ["lang", "source"], "usable")
     inside = F.coalesce(F.col("distance") <= chi_square_quantile(OUTLIER_Z, 6), F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & inside).drop("lang", "source", "vector", "usable")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the entities, and all spans with revealing words."""
+    found = personal_data_spans(read_table(spark, tables_dir, "documents"))
+    counts = [count_of(kind, F.col("entities")).alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("entities")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")
+    )
