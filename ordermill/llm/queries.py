@@ -13,6 +13,7 @@ from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.personal_data import KINDS, count_of, personal_data_spans, spans_text
 from ordermill.llm.quality import chi_square_quantile, outlier_distances, text_statistics
+from ordermill.llm.segmentation import sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.tables import read_table
 from ordermill.llm.token_counts import token_count
@@ -115,3 +116,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("entities")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")
     )
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of each document, with their chance to be sampled."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return documents.select("doc_id", sampled_pieces(spark, F.col("text"), F.col("doc_id"), model).alias("samples"))

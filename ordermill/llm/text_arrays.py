@@ -27,14 +27,14 @@ SLICE_BYTES = 2_000_000
 SLICE_TEXTS = 4096
 
 _random = np.random.default_rng(20_240_601)
-_BYTE_VALUE = _random.integers(0, 2**64, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+BYTE_VALUE = _random.integers(0, 2**64, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 2**64)
 _POSITION = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
+def power_table(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next batch."""
     have = _powers.get(base)
     if have is None or len(have) < n:
@@ -122,8 +122,8 @@ def words(texts: pa.Array, kind: np.ndarray, lower: bool) -> Words:
     ends[cut] = True
     start, end = np.flatnonzero(starts), np.flatnonzero(ends)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _power_table(_BASE, n), out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, n + 1)[start])
+    np.cumsum(BYTE_VALUE[data] * power_table(BASE, n), out=sums[1:])
+    hashes = mixed((sums[end] - sums[start]) * power_table(BASE_INVERSE, n + 1)[start])
     return Words(data, start, end, hashes, np.searchsorted(start, bounds))
 
 
