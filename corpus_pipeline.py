@@ -32,8 +32,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below 0.3, as learned from ``labels``."""
-    labelled = docs.select("doc_id", "text").join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = train_toxicity(labelled, "doc_id", "text", "toxic")
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
     return docs.withColumn("_score", toxicity(spark, F.col("text"), model)).where("_score < 0.3").drop("_score")
 
 

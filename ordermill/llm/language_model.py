@@ -48,16 +48,16 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owner)
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted numbers as byte planes of their differences, of which the high ones are nearly empty."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**40 as byte planes; the high ones are nearly empty and take no room once compressed."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(5, -1)
     full = np.zeros((planes.shape[1], 8), dtype=np.uint8)
     full[:, :5] = planes.T
-    return np.cumsum(full.reshape(-1).view("<u8"), dtype=np.uint64)
+    return full.reshape(-1).view("<u8")
 
 
 def _keys(h: np.ndarray, buckets: int) -> np.ndarray:
@@ -78,7 +78,7 @@ def _ask(order: int, buckets: int):
             for b in np.flatnonzero(np.diff(bounds)).tolist():
                 part = slice(bounds[b], bounds[b + 1])
                 low = keys[part] & np.uint64(2**PACKED_BITS - 1)
-                rows.append({"bucket": b, "chunk": chunk, "size": size, "grams": _pack(low), "counts": counts[part].astype("<u4").tobytes()})
+                rows.append({"bucket": b, "chunk": chunk, "size": size, "grams": _pack(np.diff(low, prepend=np.uint64(0))), "counts": _pack(counts[part])})
         return pa.Table.from_pylist(rows, schema=_SENT)
 
     return run
@@ -89,7 +89,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     asked: dict[tuple[int, int], list[tuple[int, np.ndarray, np.ndarray]]] = {}
     for batch in batches:
         for r in batch.to_pylist():
-            asked.setdefault((r["bucket"], r["size"]), []).append((r["chunk"], _unpack(r["grams"]), np.frombuffer(r["counts"], "<u4")))
+            asked.setdefault((r["bucket"], r["size"]), []).append((r["chunk"], np.cumsum(_unpack(r["grams"]), dtype=np.uint64), _unpack(r["counts"])))
     for bucket, size in list(asked):
         parts = asked.pop((bucket, size))
         keys = np.concatenate([p[1] for p in parts])
@@ -100,8 +100,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals[order] = np.repeat(sums, np.diff(np.append(start, len(keys))))
         ends = np.cumsum([len(p[1]) for p in parts])
         for (chunk, mine, _), end in zip(parts, ends):
-            kind = "<u4" if totals.max() < 2**32 else "<u8"
-            yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk, "size": size, "counts": totals[end - len(mine) : end].astype(kind).tobytes(), "grams": kind.encode()}], schema=_SENT)
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk, "size": size, "counts": _pack(totals[end - len(mine) : end])}], schema=_SENT)
 
 
 def _own_counts(owner: np.ndarray, number: np.ndarray, n: int) -> np.ndarray:
@@ -118,8 +117,8 @@ def _score(order: int, buckets: int, backoff: float, n_words: int):
         hashes, owner = _word_hashes(texts)
         lengths = np.bincount(owner, minlength=len(texts))
         found: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for r in answers.select(["bucket", "size", "grams", "counts"]).to_pylist():
-            found.setdefault(r["size"], []).append((r["bucket"], np.frombuffer(r["counts"], r["grams"].decode())))
+        for r in answers.select(["bucket", "size", "counts"]).to_pylist():
+            found.setdefault(r["size"], []).append((r["bucket"], _unpack(r["counts"])))
         elsewhere = np.maximum(1, n_words - lengths)[owner]
         # others[n]: how often all other documents have the n-gram that ends with each word; 0 where there is none.
         others = [elsewhere.astype(np.float64)]

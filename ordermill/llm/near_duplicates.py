@@ -37,7 +37,7 @@ GRAM_BITS = 52
 #: Bits that travel; the bucket holds the others.
 PACKED_BITS = 40
 #: N-grams that one task packs at a time.
-PACK_GRAMS = 2_000_000
+PACK_GRAMS = 1_000_000
 #: Ranges of hash values by which the overlap of two sets is bounded.
 RANGES = 64
 
@@ -286,7 +286,7 @@ def near_duplicate_groups(
     space) has ``n`` 0 and is a group of its own.  Other columns are ignored.
     """
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # a task holds the n-grams of one bucket
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(texts.select("id", gram_set_signature(F.col("text"), size).alias("s")).select("id", "s.*"))
 

@@ -92,8 +92,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from labels of three quarters of the documents by a checksum of their id."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labelled = documents.where(~held_out).join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = train_toxicity(labelled, "doc_id", "text", "toxic")
+    model = train_toxicity(documents.where(~held_out), read_table(spark, tables_dir, "labels"), "doc_id", "text", "toxic")
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

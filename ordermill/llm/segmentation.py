@@ -15,6 +15,7 @@ together, and the search runs over all its texts at once as NumPy arrays.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,7 +34,7 @@ BYTE_COST = -12.0
 #: Bits of a hash that are looked at first.
 MAYBE_MASK = np.uint64(2**20 - 1)
 #: Text that is searched at a time; words that repeat in it are built once.
-BATCH_BYTES = 2_500_000
+BATCH_BYTES = 1_200_000
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
 
@@ -295,10 +296,11 @@ def sampled_pieces(spark: SparkSession, text: Column, key: Column, model_path: s
     """
     shared = spark.sparkContext.broadcast(Pieces.read(model_path))
 
-    def run(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        numbers = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
-        done = [_sample_arrays(part, numbers[at : at + len(part)], shared.value, k) for at, part in slices(texts, BATCH_BYTES)]
-        return pa.concat_arrays(done or [_sample_arrays(texts, numbers, shared.value, k)])
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, seeds in batches:
+            numbers = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
+            for at, part in slices(texts, BATCH_BYTES):
+                yield _sample_arrays(part, numbers[at : at + len(part)], shared.value, k)
 
     return F.arrow_udf(run, SAMPLES)(text, F.xxhash64(F.lit(seed), key))
 

@@ -20,7 +20,8 @@ def text_function(returns: str, compute: Callable[[pa.Array], pa.Array]) -> Call
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([compute(part) for _, part in slices(texts)] or [compute(texts)])
+            for _, part in slices(texts):
+                yield compute(part)
 
     return F.arrow_udf(run, returns)
 

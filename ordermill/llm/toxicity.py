@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.tables import struct_array, text_function
+from ordermill.session import cut_lineage
 
 WINDOW_WORDS = 12
 #: Bytes saved by the toxic dictionary from which a window counts, for each threshold.
@@ -129,20 +130,21 @@ def fit(toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordina
     return CompressionClassifier(model.toxic, model.ordinary, beta)
 
 
-def train_toxicity(labelled: DataFrame, id_col: str, text_col: str, label_col: str, texts_per_label: int = 3000) -> CompressionClassifier:
+def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, texts_per_label: int = 3000) -> CompressionClassifier:
     """Fit on ``texts_per_label`` texts of each label (1 toxic, 0 not), picked by a hash of their id.
 
     One task fits the model on this bounded sample; all labels are counted, to
     calibrate for how frequent toxic documents are.  Rows without a label or
     text are left out.  Without toxic texts, scores are near 0.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1) and length(text) > 0")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("length(text) > 0")
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    rows = cut_lineage(texts.select("id").join(marks, "id").withColumn("pick", F.xxhash64("id")))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("pick", "id"))
-    chosen = rows.select("id", "label", F.xxhash64("id").alias("pick")).withColumn("rank", rank).where(F.col("rank") <= texts_per_label)
+    chosen = rows.withColumn("rank", rank).where(F.col("rank") <= texts_per_label).drop("rank").distinct()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     # The broadcast side has texts_per_label rows for each of two labels.
-    sample = rows.join(F.broadcast(chosen.select("id", "label", "pick").distinct()), ["id", "label"])
+    sample = texts.join(F.broadcast(chosen), "id")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pick", "ascending"), ("id", "ascending")])
