@@ -37,7 +37,7 @@ GRAM_BITS = 52
 #: Bits that travel; the bucket holds the others.
 PACKED_BITS = 40
 #: N-grams that one task packs at a time.
-PACK_GRAMS = 1_000_000
+PACK_GRAMS = 500_000
 #: Ranges of hash values by which the overlap of two sets is bounded.
 RANGES = 64
 

@@ -34,7 +34,7 @@ BYTE_COST = -12.0
 #: Bits of a hash that are looked at first.
 MAYBE_MASK = np.uint64(2**20 - 1)
 #: Text that is searched at a time; words that repeat in it are built once.
-BATCH_BYTES = 1_200_000
+BATCH_BYTES = 1_000_000
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
 

@@ -23,7 +23,7 @@ ALPHANUMERIC = np.array([chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b >
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 600_000
 SLICE_TEXTS = 4096
 
 _random = np.random.default_rng(20_240_601)
@@ -122,7 +122,9 @@ def words(texts: pa.Array, kind: np.ndarray, lower: bool) -> Words:
     ends[cut] = True
     start, end = np.flatnonzero(starts), np.flatnonzero(ends)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUE[data] * power_table(BASE, n), out=sums[1:])
+    np.take(BYTE_VALUE, data, out=sums[1:])
+    sums[1:] *= power_table(BASE, n)
+    np.cumsum(sums[1:], out=sums[1:])
     hashes = mixed((sums[end] - sums[start]) * power_table(BASE_INVERSE, n + 1)[start])
     return Words(data, start, end, hashes, np.searchsorted(start, bounds))
 

@@ -130,7 +130,7 @@ def fit(toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordina
     return CompressionClassifier(model.toxic, model.ordinary, beta)
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, texts_per_label: int = 3000) -> CompressionClassifier:
+def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, texts_per_label: int = 2000) -> CompressionClassifier:
     """Fit on ``texts_per_label`` texts of each label (1 toxic, 0 not), picked by a hash of their id.
 
     One task fits the model on this bounded sample; all labels are counted, to
