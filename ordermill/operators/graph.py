@@ -52,39 +52,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_iterations: int = 200,
-    check_every: int = 5,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, rounds_per_check: int = 5) -> DataFrame:
     """``node``, ``degree``, ``rank`` over an undirected, unweighted graph.
 
     Power iteration of ``r(v) = (1 - d) / N + d * sum(r(u) / degree(u))``
     over the neighbours ``u`` of ``v``; every node of the edge list has a
-    neighbour, so the ranks keep summing to 1.  Stops when no rank moves by
-    more than ``tolerance`` (checked every ``check_every`` rounds).
+    neighbour, so the ranks keep summing to 1.  Ends when no rank moves by more
+    than ``tolerance`` of itself in a round.  Each round shrinks the movement by
+    the damping factor, so it always ends.
     """
     arcs = cut_lineage(undirected(edges))
     degree = cut_lineage(arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree")))
-    n = degree.count()
+    n = max(1, degree.count())
     ranks = degree.select("node", "degree", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        share = ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
-        incoming = arcs.join(share, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
-        new = degree.join(incoming, "node", "left").select(
-            "node", "degree", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
-        )
-        if i % check_every == 0:
-            new = cut_lineage(new)
-            moved = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
-            ).collect()[0]["d"]
-            ranks = new
-            if moved is not None and moved < tolerance:
-                break
-        else:
-            ranks = new
+    moved = 1.0
+    while moved is not None and moved > tolerance:
+        for step in range(1, rounds_per_check + 1):
+            share = ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
+            incoming = arcs.join(share, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
+            rank = F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))
+            ranks = ranks.withColumnRenamed("rank", "before").join(incoming, "node", "left").select("node", "degree", "before", rank.alias("rank"))
+            ranks = ranks if step == rounds_per_check else ranks.drop("before")
+        ranks = cut_lineage(ranks)
+        moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
+        ranks = ranks.drop("before")
     return ranks

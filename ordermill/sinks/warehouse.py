@@ -31,6 +31,10 @@ class WarehouseTable:
         return self.name or self.path
 
 
+#: Formats whose ``path`` is a folder of files; the path of other formats means what their connector says.
+FILE_FORMATS = {"parquet", "orc", "csv", "json", "text", "avro", "xml"}
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool | None:
     """Ask the Hadoop file system whether ``path`` exists; None where that is not reachable."""
     try:
@@ -45,7 +49,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool | None:
 def exists(spark: SparkSession, table: WarehouseTable) -> bool:
     if table.name:
         return spark.catalog.tableExists(table.name)
-    if _path_exists(spark, table.path) is False:
+    if table.format.lower() in FILE_FORMATS and _path_exists(spark, table.path) is False:
         return False
     try:
         spark.read.format(table.format).options(**table.options).load(table.path).schema
@@ -105,6 +109,10 @@ def overwrite(df: DataFrame, table: WarehouseTable, reads_target: bool = False,
 
 def overwrite_partitions(df: DataFrame, table: WarehouseTable, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions are left as they are."""
+    if table.name and exists(df.sparkSession, table):
+        columns = read(df.sparkSession, table).columns
+        df.select(columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table.name)
+        return
     _write(df, table, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
 
