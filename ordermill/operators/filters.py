@@ -20,11 +20,6 @@ def filter_any_null(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.where(any_null(columns or df.columns))
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows where ``column`` is null (not ``dropna``, which also drops NaN)."""
-    return df.where(F.col(column).isNotNull())
-
-
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Keep rows whose value equals a literal; nulls are dropped."""
     return df.where(F.col(column) == F.lit(value))
