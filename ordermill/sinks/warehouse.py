@@ -58,23 +58,14 @@ def exists(spark: SparkSession, table: WarehouseTable) -> bool:
         return False
 
 
-BUCKET = "__bucket"
-
-
 def read(spark: SparkSession, table: WarehouseTable, merge_schema: bool = False) -> DataFrame:
-    """The table's rows; ``merge_schema`` reads a folder whose files gained columns over time.
-
-    The hash-bucket partition column of tables written by a bucketed merge is
-    not part of the rows and is left out.
-    """
+    """The table's rows; ``merge_schema`` reads a folder whose files gained columns over time."""
     if table.name:
-        df = spark.table(table.name)
-    else:
-        reader = spark.read.format(table.format).options(**table.options)
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        df = reader.load(table.path)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
+        return spark.table(table.name)
+    reader = spark.read.format(table.format).options(**table.options)
+    if merge_schema:
+        reader = reader.option("mergeSchema", "true")
+    return reader.load(table.path)
 
 
 def row_count(spark: SparkSession, table: WarehouseTable) -> int:
@@ -155,17 +146,12 @@ def append_widening(spark: SparkSession, df: DataFrame, table: WarehouseTable) -
     append(ordered, table)
 
 
-def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-
-
 def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,
     table: WarehouseTable,
     key: str | list[str],
     deletes: DataFrame | None = None,
-    buckets: int | None = None,
 ) -> None:
     """Upsert: a new key inserts its row, a known key replaces the stored row.
 
@@ -176,16 +162,10 @@ def merge_by_key(
     is checkpointed and then written over the table, so a rerun with the same
     updates leaves the same contents.
 
-    With ``buckets`` the table is stored partitioned by a hash bucket of the
-    key (a folder table), and a merge reads and rewrites only the buckets
-    its keys fall into: small, frequent merges into a large table (streaming
-    batches) cost the size of the touched buckets, not of the table.  The
-    list of touched buckets has at most ``buckets`` entries.
+    Every merge rewrites the table.  For small, frequent changes to a large
+    table use :func:`append_changes`.
     """
     keys_cols = [key] if isinstance(key, str) else list(key)
-    if buckets:
-        _merge_buckets(spark, updates, table, keys_cols, deletes, buckets)
-        return
     latest = updates.dropDuplicates(keys_cols)
     if not exists(spark, table):
         overwrite(latest, table)
@@ -203,35 +183,48 @@ def merge_by_key(
     overwrite(kept.unionByName(latest.select(*stored.columns)), table, reads_target=True)
 
 
-def _merge_buckets(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: WarehouseTable,
-    keys_cols: list[str],
-    deletes: DataFrame | None,
-    buckets: int,
+#: Columns that a change table has beside those of its rows.
+VERSION, DELETED = "__version", "__deleted"
+
+
+def append_changes(
+    updates: DataFrame, table: WarehouseTable, key: str | list[str], version: int, deletes: DataFrame | None = None
 ) -> None:
-    if table.name:
-        raise ValueError("bucketed merges need a folder table (path)")
-    latest = _bucketed(updates.dropDuplicates(keys_cols), keys_cols, buckets)
-    if not exists(spark, table):
-        overwrite(latest, table, partition_by=[BUCKET])
-        return
-    touched = latest.select(*keys_cols)
+    """Add one batch of changes to a change table: new rows for keys, and keys that are deleted.
+
+    The batch costs as much as it holds, whatever the size of the table:
+    nothing stored is read, replaced or removed, so a stop at any point loses no
+    row.  :func:`read_latest` gives the current rows.  ``version`` grows from
+    batch to batch; a batch that is repeated under its version changes nothing.
+    ``updates`` is reduced to one row per key, and a key both updated and
+    deleted in one batch is updated.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = updates.dropDuplicates(keys).withColumn(DELETED, F.lit(False))
     if deletes is not None:
-        touched = touched.unionByName(deletes.select(*keys_cols))
-    touched = _bucketed(touched, keys_cols, buckets)
-    hit = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-    if not hit:
-        return
-    stored = (
-        spark.read.format(table.format).options(**table.options).load(table.path).where(F.col(BUCKET).isin(hit))
-    )
-    renamed = touched.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys_cols)])
-    cond = None
-    for i, c in enumerate(keys_cols):
-        term = stored[c].eqNullSafe(renamed[f"__k{i}"])
-        cond = term if cond is None else cond & term
-    kept = stored.join(renamed, cond, "left_anti")
-    merged = cut_lineage(kept.unionByName(latest.select(*stored.columns)))
-    overwrite_partitions(merged, table, [BUCKET])
+        gone = deletes.select(*keys).withColumn(DELETED, F.lit(True))
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    append(rows.withColumn(VERSION, F.lit(version).cast("bigint")), table)
+
+
+def _latest_changes(spark: SparkSession, table: WarehouseTable, key: str | list[str]) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    changes = read(spark, table)
+    newest = F.max_by(F.struct(*changes.columns), F.struct(F.col(VERSION), ~F.col(DELETED)))
+    return changes.groupBy(*keys).agg(newest.alias("__row")).select("__row.*").where(~F.col(DELETED))
+
+
+def read_latest(spark: SparkSession, table: WarehouseTable, key: str | list[str]) -> DataFrame:
+    """Current rows of a change table: the latest of each key, without deleted ones.  A null key is a key like any other."""
+    return _latest_changes(spark, table, key).drop(VERSION, DELETED)
+
+
+def compact_changes(spark: SparkSession, table: WarehouseTable, key: str | list[str], into: WarehouseTable) -> None:
+    """Write the current rows of a change table to the new change table ``into``, without what they replaced.
+
+    Run it while no job writes to ``table``, then let the jobs continue with
+    ``into``.  ``table`` is left as it is.
+    """
+    if exists(spark, into):
+        raise ValueError(f"{into.describe()} exists already")
+    append(_latest_changes(spark, table, key), into)

@@ -3,7 +3,13 @@
 Each ``start_*`` function returns the running :class:`StreamingQuery`.  Pass
 ``available_now=True`` to process what is in the folder and stop (a
 scheduled, restartable batch); otherwise the query keeps polling every
-``interval``.
+``interval``.  A batch takes all files that have arrived, or at most
+``files_per_batch``.
+
+Jobs that update rows write change tables: each batch appends its own rows
+under its number, and :func:`ordermill.sinks.warehouse.read_latest` gives the
+current rows.  Batch numbers belong to the checkpoint, so a job that starts
+over with a new checkpoint needs a new target.
 """
 
 from __future__ import annotations
@@ -18,7 +24,8 @@ from ordermill.functions.tags import tag_set
 from ordermill.functions.time import calendar_day, instant_of, wall_clock_of
 from ordermill.operators.changes import apply_summary, summarise_changes
 from ordermill.plans.sales_reports import TYPED_COLUMNS, parse_sale_rows
-from ordermill.sinks.warehouse import WarehouseTable, exists, merge_by_key, read
+from ordermill.session import cut_lineage
+from ordermill.sinks.warehouse import WarehouseTable, append_changes, exists, read
 from ordermill.tables import SCHEMAS
 
 
@@ -27,13 +34,13 @@ def file_stream(
     folder: str,
     schema: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    files_per_batch: int | None = None,
     **options: str,
 ) -> DataFrame:
     """A folder read as a stream of files with a declared schema, oldest files first."""
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.load(folder)
 
 
@@ -49,13 +56,14 @@ def start_item_load(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append the rows of every new order-item file to the Parquet folder ``target``.
 
     The file sink records each batch's files in its own log together with
     the checkpoint, so a restart never writes a batch twice.
     """
-    rows = file_stream(spark, source, SCHEMAS["order_items"])
+    rows = file_stream(spark, source, SCHEMAS["order_items"], files_per_batch=files_per_batch)
     writer = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return _start(writer.outputMode("append"), available_now, interval)
 
@@ -67,6 +75,7 @@ def start_change_dedupe(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Forward each change_id the first time it is seen, to the Parquet folder ``target``.
 
@@ -74,21 +83,16 @@ def start_change_dedupe(
     The seen ids are the query's state (one key per change; use the RocksDB
     state store for large feeds).
     """
-    changes = file_stream(spark, source, SCHEMAS["order_changes"]).dropDuplicates(["change_id"])
+    changes = file_stream(spark, source, SCHEMAS["order_changes"], files_per_batch=files_per_batch).dropDuplicates(["change_id"])
     writer = changes.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return _start(writer.outputMode("append"), available_now, interval)
 
 
-# Streaming targets are merged batch after batch; they are stored in hash
-# buckets of their key so that a batch rewrites only the buckets it touches.
-TARGET_BUCKETS = 16
-
-
-def _upsert_batch(spark: SparkSession, target: WarehouseTable, key, buckets: int = TARGET_BUCKETS):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, target, key, buckets=buckets)
+def _append_batch(target: WarehouseTable, key: str | list[str]):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, target, key, batch_id)
 
-    return merge
+    return write
 
 
 def start_daily_order_counts(
@@ -98,14 +102,15 @@ def start_daily_order_counts(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep orders per calendar day (null dates one group) in ``target``, updated after each batch."""
-    orders = file_stream(spark, source, SCHEMAS["shop_orders"])
+    orders = file_stream(spark, source, SCHEMAS["shop_orders"], files_per_batch=files_per_batch)
     counts = orders.groupBy(calendar_day("order_date").alias("order_day")).agg(F.count(F.lit(1)).alias("orders"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(spark, target, "order_day"))
+        .foreachBatch(_append_batch(target, "order_day"))
     )
     return _start(writer, available_now, interval)
 
@@ -122,20 +127,21 @@ def start_monthly_tag_counts(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep posts per (calendar month, normalised tag) in ``target``, updated after each batch.
 
     Months are plain grouping keys, so a post is counted however late it
     arrives; the state holds one row per month and tag.
     """
-    posts = file_stream(spark, source, SCHEMAS["question_posts"])
+    posts = file_stream(spark, source, SCHEMAS["question_posts"], files_per_batch=files_per_batch)
     tags = posts.select(month_start(F.col("creation_date")).alias("month_start"), F.explode(tag_set("tags")).alias("tag"))
     counts = tags.groupBy("month_start", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(spark, target, ["month_start", "tag"]))
+        .foreachBatch(_append_batch(target, ["month_start", "tag"]))
     )
     return _start(writer, available_now, interval)
 
@@ -149,6 +155,7 @@ def start_hourly_revenue(
     lateness: str = "2 hours",
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Hourly line revenue of streamed order items, finalised once the watermark passes the hour.
 
@@ -157,12 +164,17 @@ def start_hourly_revenue(
     seen by ``lateness``; an hour is
     written once, when the watermark passes its end, and lines for an hour
     already written are dropped.
+
+    An order dated later than the batch that reads its lines has a wrong or
+    placeholder date.  It would move the watermark past all real orders, so its
+    lines are left out; :func:`lines_dated_ahead` reports them.
     """
-    items = file_stream(spark, source, SCHEMAS["order_items"])
+    items = file_stream(spark, source, SCHEMAS["order_items"], files_per_batch=files_per_batch)
     placed = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", instant_of("order_date").alias("placed_at")
     )
     lines = items.join(placed, items["order_item_order_id"] == placed["order_id"])
+    lines = lines.where(F.col("placed_at") <= F.current_timestamp())
     hourly = (
         lines.withWatermark("placed_at", lateness)
         .groupBy(F.window("placed_at", "1 hour").alias("w"))
@@ -181,6 +193,12 @@ def start_hourly_revenue(
     return _start(writer.outputMode("append"), available_now, interval)
 
 
+def lines_dated_ahead(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order items whose order is dated in the future, with its ``order_date``; the hourly revenue leaves them out."""
+    ahead = orders.where(instant_of("order_date") > F.current_timestamp()).select("order_id", "order_date")
+    return items.join(ahead, items["order_item_order_id"] == ahead["order_id"]).drop("order_id")
+
+
 def start_sale_report_ingest(
     spark: SparkSession,
     source: str,
@@ -189,6 +207,7 @@ def start_sale_report_ingest(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Parse each new sales-report CSV file and merge it into the typed table by sale_index.
 
@@ -196,16 +215,17 @@ def start_sale_report_ingest(
     row repeated in two files lands once in either table.
     """
     raw = file_stream(
-        spark, source, SCHEMAS["sale_report"], fmt="csv", **read_options(multi_line=True, mode="PERMISSIVE")
+        spark, source, SCHEMAS["sale_report"], fmt="csv", files_per_batch=files_per_batch,
+        **read_options(multi_line=True, mode="PERMISSIVE"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_sale_rows(batch.dropDuplicates(["report_index"])).persist()
         try:
             typed = parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
-            merge_by_key(spark, typed, target, "sale_index", buckets=TARGET_BUCKETS)
+            append_changes(typed, target, "sale_index", batch_id)
             bad = parsed.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
-            merge_by_key(spark, bad, quarantine, "report_index", buckets=TARGET_BUCKETS)
+            append_changes(bad, quarantine, "report_index", batch_id)
         finally:
             parsed.unpersist()
 
@@ -221,28 +241,29 @@ def start_order_changes_upsert(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep ``target`` equal to the ``base`` orders with every change seen so far applied.
 
     The stream keeps, per order, the summary of all its changes (last
     INSERT/DELETE and last UPDATE; see :mod:`ordermill.operators.changes`)
     as streaming state.  Each batch emits the summaries of the orders it
-    touched; those orders are recomputed from their starting rows and merged
-    into ``target`` (removed when deleted).  Because the summary covers the
+    touched; those orders are recomputed from their starting rows and added
+    to ``target`` (as deleted ones if they are gone).  Because the summary covers the
     whole history of an order, a change that arrives late still lands in
     its place, and replaying a batch after a restart writes the same rows.
     """
-    changes = file_stream(spark, source, SCHEMAS["order_changes"])
+    changes = file_stream(spark, source, SCHEMAS["order_changes"], files_per_batch=files_per_batch)
     summaries = summarise_changes(changes)
     if not exists(spark, target):
-        merge_by_key(spark, read(spark, base), target, "order_id", buckets=TARGET_BUCKETS)
+        append_changes(read(spark, base), target, "order_id", version=-1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch)  # read several times below
         touched = batch.select("order_id")
         starting = read(spark, base).join(touched, "order_id", "left_semi")
-        current = apply_summary(starting, batch)
-        gone = touched.join(current.select("order_id"), "order_id", "left_anti")
-        merge_by_key(spark, current, target, "order_id", deletes=gone, buckets=TARGET_BUCKETS)
+        # An order that a batch both deletes and updates counts as updated, so all touched ones may be listed.
+        append_changes(apply_summary(starting, batch), target, "order_id", batch_id, deletes=touched)
 
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now, interval)
@@ -255,6 +276,7 @@ __all__ = [
     "start_daily_order_counts",
     "start_monthly_tag_counts",
     "start_hourly_revenue",
+    "lines_dated_ahead",
     "start_sale_report_ingest",
     "start_order_changes_upsert",
 ]

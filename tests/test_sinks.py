@@ -17,10 +17,13 @@ from ordermill.sinks.loads import load_staged_csv
 from ordermill.sinks.warehouse import (
     WarehouseTable,
     append,
+    append_changes,
     append_widening,
     audited_append,
+    compact_changes,
     merge_by_key,
     read,
+    read_latest,
     row_count,
 )
 from ordermill.sources.csv import csv_declared_scan, csv_header_scan
@@ -139,19 +142,28 @@ def test_csv_header_scan_keeps_strings(spark):
     assert [tuple(r) for r in back.collect()] == [("1", "", None, "x y")]
 
 
-def test_bucketed_merge_rewrites_touched_buckets_only(spark):
-    target = WarehouseTable(path=fresh("bucketed"))
+def test_change_table_keeps_the_latest_row_per_key(spark):
+    target = WarehouseTable(path=fresh("changes"))
     base = spark.createDataFrame([(i, f"v{i}") for i in range(200)] + [(None, "n")], "k BIGINT, v STRING")
-    merge_by_key(spark, base, target, "k", buckets=16)
-    merge_by_key(spark, base, target, "k", buckets=16)
-    assert read(spark, target).count() == 201
-    files_before = {p for p in spark.read.parquet(target.path).inputFiles()}
+    append_changes(base, target, "k", 0)
+    before = set(read(spark, target).inputFiles())
     update = spark.createDataFrame([(5, "five"), (500, "new")], "k BIGINT, v STRING")
-    merge_by_key(spark, update, target, "k", deletes=spark.createDataFrame([(7,)], "k BIGINT"), buckets=16)
-    got = {r.k: r.v for r in read(spark, target).collect()}
+    gone = spark.createDataFrame([(5,), (7,)], "k BIGINT")
+    for _ in range(2):  # a repeated batch changes nothing
+        append_changes(update, target, "k", 1, deletes=gone)
     want = {i: f"v{i}" for i in range(200) if i != 7}
     want.update({5: "five", 500: "new", None: "n"})
-    assert got == want
-    files_after = {p for p in spark.read.parquet(target.path).inputFiles()}
-    assert len(files_before & files_after) > 0
-    assert read(spark, target).columns == ["k", "v"]
+    latest = read_latest(spark, target, "k")
+    assert latest.columns == ["k", "v"] and latest.count() == len(want)
+    assert {r.k: r.v for r in latest.collect()} == want
+    assert before < set(read(spark, target).inputFiles())
+    assert read(spark, target).count() == 201 + 2 * 4
+
+    compact = WarehouseTable(path=fresh("compact"))
+    compact_changes(spark, target, "k", compact)
+    assert read(spark, compact).count() == len(want)
+    append_changes(update.limit(0), compact, "k", 2, deletes=base.select("k"))
+    assert [tuple(r) for r in read_latest(spark, compact, "k").collect()] == [(500, "new")]
+    with pytest.raises(ValueError):
+        compact_changes(spark, target, "k", compact)
+

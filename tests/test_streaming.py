@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frames import tables_dir
 from ordermill.operators.changes import apply_changes
-from ordermill.sinks.warehouse import WarehouseTable, overwrite, read
+from ordermill.sinks.warehouse import WarehouseTable, overwrite, read_latest
 from ordermill.streaming import jobs
 from ordermill.tables import read_table
 
@@ -49,7 +49,7 @@ def test_change_upsert_stream_equals_batch(spark):
     jobs.start_order_changes_upsert(spark, source, base, target, ckpt).awaitTermination()
     drop_files(late_first, source, 2)
     jobs.start_order_changes_upsert(spark, source, base, target, ckpt).awaitTermination()
-    got = read(spark, target).select("order_id", "order_date", "order_customer_id", "order_status")
+    got = read_latest(spark, target, "order_id").select("order_id", "order_date", "order_customer_id", "order_status")
     want = apply_changes(orders, changes)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -66,7 +66,7 @@ def test_daily_counts_and_dedupe_streams(spark):
     drop_files(b, source, 2)
     jobs.start_daily_order_counts(spark, source, target, ckpt).awaitTermination()
     want = orders.groupBy(F.to_date("order_date").alias("order_day")).agg(F.count("*").alias("orders"))
-    got = read(spark, target).select("order_day", "orders")
+    got = read_latest(spark, target, "order_day").select("order_day", "orders")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
     changes = read_table(spark, tables, "order_changes")
@@ -78,3 +78,28 @@ def test_daily_counts_and_dedupe_streams(spark):
     got = spark.read.parquet(out2)
     assert got.count() == changes.select("change_id").distinct().count()
     assert got.select("change_id").distinct().count() == got.count()
+
+
+def test_hourly_revenue_accounts_for_every_line(spark):
+    # Made-up orders, one an hour; order 0 has a placeholder date and arrives first.
+    day = F.make_timestamp_ntz(*(F.lit(x) for x in (2014, 1, 1, 0, 0, 0)))
+    orders = spark.range(40).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") == 0, F.lit("2099-12-31 00:00:00").cast("timestamp_ntz"))
+        .otherwise(day + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("order_date"),
+    )
+    items = read_table(spark, tables_dir("sf0.001"), "order_items")
+    items = items.where("order_item_id is not null").dropDuplicates(["order_item_id"]).limit(400)
+    items = items.withColumn("order_item_order_id", (F.col("order_item_id") % 40).cast(items.schema["order_item_order_id"].dataType)).cache()
+    source, target, ckpt = folder("lines"), folder("hourly"), folder("ckpt")
+    for low, high in ((0, 20), (20, 39), (39, 40)):
+        drop_files(items.where(F.col("order_item_order_id").between(low, high - 1)), source, 1)
+        jobs.start_hourly_revenue(spark, source, orders, target, ckpt).awaitTermination()
+    ahead = jobs.lines_dated_ahead(items, orders)
+    assert {r.order_item_order_id for r in ahead.collect()} == {0}
+    reported = spark.read.parquet(target)
+    hours = reported.count()
+    # The watermark is two hours behind the last order, so the last hours are still open.
+    assert 35 <= hours < 39
+    still_open = items.where(F.col("order_item_order_id") > hours).count()
+    assert reported.agg(F.sum("lines")).first()[0] + still_open + ahead.count() == items.count()
