@@ -1,11 +1,11 @@
 """Find personal data, and the words that give it away, with SQL functions alone.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern and check.  A word next to such an entity can reveal it even when the
-entity itself is hidden: if most documents that have the word have it beside the
-same entity, reading the word is as good as reading the entity.  How strongly
-words reveal entities is estimated from their co-occurrence over the whole
-corpus; words beyond the limit are marked as well, wherever they occur.
+pattern and check.  A word that shares documents with such an entity can reveal
+it even when the entity itself is hidden: if most documents that have the word
+have the same entity, reading the word is as good as reading the entity.  How
+much words tell of entities is estimated from the documents that they share over
+the whole corpus; words beyond the limit are marked as well, wherever they occur.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on either side of an entity whose words count as its company.
-NEARBY = 40
 
 
 def _luhn(digits: Column) -> Column:
@@ -86,21 +84,23 @@ def count_of(kind: str, spans: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Distinct words of four letters or more, in lower case."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
+    """Distinct words in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), "")
 
 
 @dataclass
 class Disclosure:
     """When a word reveals an entity.
 
-    Among the documents with the word, at least ``share`` have it beside the
-    entity; and it is seen there in at least ``contexts`` different
-    surroundings, so that copies of one passage prove nothing.
+    Who reads the word lacks at most ``hidden_bits`` of the information which
+    entity the document has: the negative logarithm of the entity's share among
+    the documents with the word.  At least two different texts must have both.
+    A single one would make every word that is used once reveal its document's
+    entities, and copies of it prove no more; that a rare word meets an entity
+    of few documents twice is hardly ever chance.
     """
 
-    share: float = 0.5
-    contexts: int = 3
+    hidden_bits: float = 1.0
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -110,6 +110,22 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _most_shared(found: DataFrame) -> DataFrame:
+    """``word, together``: the most documents that a word shares with one entity, if these have different texts.
+
+    Entities of the same documents share the same words, so they are counted as one group.
+    """
+    differ = F.min("copy") != F.max("copy")
+    names = F.array_distinct(F.transform("entities", lambda s: F.concat_ws(":", s["kind"], s["value"])))
+    entities = found.select("id", "copy", F.explode(names).alias("entity"))
+    groups = entities.groupBy("entity").agg(F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id"))).alias("group"), differ.alias("differ"))
+    groups = entities.join(groups.where("differ").drop("differ"), "entity").groupBy("id").agg(F.collect_set("group").alias("groups"))
+    pairs = found.join(_stored(groups, "groups"), "id").select("copy", "words", F.explode("groups").alias("group"))
+    pairs = pairs.select("copy", "group", F.explode("words").alias("word")).groupBy("group", "word")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("together"), differ.alias("differ")).where("differ")
+    return pairs.groupBy("word").agg(F.max("together").alias("together"))
+
+
 def personal_data_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: Disclosure = Disclosure()) -> DataFrame:
     """``id, entities, spans``: per document, the entities found and these with the words that reveal them.
 
@@ -120,32 +136,26 @@ def personal_data_spans(documents: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
-    def company(span: Column) -> Column:
-        left = F.substring("text", F.greatest(F.lit(1), span["start"] + 1 - NEARBY), F.least(span["start"], F.lit(NEARBY)))
-        right = F.substring(F.col("text"), span["end"] + 1, F.lit(NEARBY))
-        # The word at the far end of either side may be cut, and is left out.
-        left, right = F.regexp_replace(left, r"^[\p{L}]+", ""), F.regexp_replace(right, r"[\p{L}]+$", "")
-        return F.struct(F.concat_ws(":", span["kind"], span["value"]).alias("entity"), F.concat_ws(" ", left, right).alias("around"))
-
     found = texts.withColumn("entities", entity_spans(F.col("text")))
-    found = _stored(found.select("id", "entities", F.transform("entities", company).alias("company")), "entities")
-
-    beside = found.select("id", F.explode("company").alias("c")).select("id", "c.entity", "c.around")
-    beside = beside.select("id", "entity", F.xxhash64("around").alias("context"), F.explode(_words(F.col("around"))).alias("word"))
-    pairs = beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("together"))
-    pairs = _stored(pairs.where(F.col("contexts") >= disclosure.contexts), "company")
-
-    # Documents of each candidate word, over all texts.
-    having = texts.select("id", F.explode(_words(F.col("text"))).alias("word")).join(pairs.select("word").distinct(), "word")
-    having = _stored(having, "words")
-    revealing = pairs.join(having.groupBy("word").agg(F.count(F.lit(1)).alias("documents")), "word")
-    revealing = revealing.where(F.col("together") >= disclosure.share * F.col("documents")).select("word").distinct()
+    words = F.when(F.size("entities") > 0, _words(F.col("text")))
+    found = _stored(found.select("id", "entities", F.xxhash64("text").alias("copy"), words.alias("words")), "entities")
+
+    told = _most_shared(found.where(F.size("entities") > 0))
+    having = texts.select("id", F.explode(_words(F.col("text"))).alias("word"))
+    documents_of = having.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    hidden = F.log2(F.col("documents") / F.col("together"))
+    revealing = _stored(told.join(documents_of, "word").where(hidden <= disclosure.hidden_bits).select("word"), "revealing")
     marked = _stored(having.join(revealing, "word").groupBy("id").agg(F.concat_ws("|", F.sort_array(F.collect_set("word"))).alias("words")), "terms")
 
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
     terms = texts.join(marked, "id").select("id", _matches(F.col("text"), pattern, len(KINDS), "term").alias("terms"))
     both = found.select("id", "entities").join(terms, "id", "left")
-    return both.select("id", "entities", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.array_sort(F.concat("entities", "terms"))).alias("spans"))
+
+    def apart(term: Column) -> Column:
+        return ~F.exists("entities", lambda e: (e["start"] <= term["start"]) & (term["end"] <= e["end"]))
+
+    spans = F.array_sort(F.concat("entities", F.filter("terms", apart)))
+    return both.select("id", "entities", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(spans).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:

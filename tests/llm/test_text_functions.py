@@ -54,6 +54,15 @@ def test_words_that_only_stand_beside_one_entity_are_marked(spark):
     assert [r[0] for r in found] == ["term:5:12", ""]
 
 
+def test_words_far_from_the_entity_that_they_share_documents_with_are_marked(spark):
+    # A made-up number that a short name gives away from lines further down; a copied text proves nothing.
+    rest = made_up_words(3, 90, vocabulary=5000)
+    lines = [" ".join(rest[30 * k : 30 * k + 30]) for k in range(3)]
+    texts = [f"+1 (555) 123-4567\n{lines[k]}\nZeb" for k in range(2)] + [f"once 10.0.0.1 {lines[2]}"] * 2 + ["here zeb alone", "once more"]
+    found = personal_data_spans(frame(spark, texts)).where("id >= 4").orderBy("id").select(spans_text(F.col("spans"))).collect()
+    assert [r[0] for r in found] == ["term:5:8", ""]
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"]}
     rows = []
