@@ -7,9 +7,10 @@ need not be drawn for every path: that of a set of paths has a known maximum,
 so a search can follow the best set (A-star) and draw the noise of its parts as
 it divides them.  Each step gives one path and the sets that it leaves beside it.
 
-Pieces never reach over a space, so the lattice of a text is a chain of small
-lattices, one for each word.  Those of a batch's distinct words are built
-together, and the search runs over all its texts at once as NumPy arrays.
+No piece has a space after another character, so the lattice of a text is a chain
+of small lattices, one for each word with all spaces before it.  Those of a
+batch's distinct words are built together, and the search runs over all its texts
+at once as NumPy arrays.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class Pieces:
         first = names.index("<0x00>")
         for b in range(256):
             texts[first + b] = bytes([b])
-        usable = [i for i, s in enumerate(special) if not s and b" " not in texts[i][1:]]
+        usable = [i for i, s in enumerate(special) if not s and b" " not in texts[i].lstrip(b" ")]
         return Pieces(texts, usable, first)
 
     @cached_property
@@ -222,10 +223,13 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k:
     results: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in range(len(texts))]
     if not len(full):
         return results
-    # A space before each text, as the model has it; then every word starts with its space.
+    # A space before each text, as the model has it; then every word starts with its spaces.
     data = np.insert(data, bounds[full], ord(" "))
     begins = bounds[full] + np.arange(len(full))
-    start = np.flatnonzero(data == ord(" "))
+    space = data == ord(" ")
+    opens = space & ~np.append(False, space[:-1])
+    opens[begins] = True
+    start = np.flatnonzero(opens)
     end = np.append(start[1:], len(data))
     sums = _prefix_sums(data)
     key = mixed((sums[end] - sums[start]) * power_table(BASE_INVERSE, len(data) + 1)[start])

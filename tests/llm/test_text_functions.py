@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ordermill.llm.language_id import language, train_context_trees
@@ -39,6 +41,16 @@ def test_sampled_pieces_are_distinct_and_decode_to_the_text(spark):
         assert bool(r.s) == bool(r.text)
 
 
+def test_runs_of_spaces_can_be_cut_as_the_library_does(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    texts = ["a   b", "    if", "a  ", "  ", "\n" + " " * 8 + "x"]
+    found = frame(spark, texts).select("text", sampled_pieces(spark, F.col("text"), F.col("doc_id"), path, k=2000).alias("s")).collect()
+    for r in found:
+        assert len(r.s) < 2000 and sum(math.exp(s.log_probability) for s in r.s) == pytest.approx(1)
+        assert library.encode(r.text) in [s.ids for s in r.s]
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers are made up for the test.
     texts = ["é a@b.co, 10.0.0.1 300.1.1.1", "4111 1111 1111 1111 or 4111 1111 1111 1112", "+1 (555) 123-4567", None, "x" * 50_000]
