@@ -30,6 +30,11 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written down to stay the same: ids can be null or repeated."""
+    return _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below 0.3, as learned from ``labels``."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
@@ -37,10 +42,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    groups = near_duplicate_groups(docs)
-    copies = _stored(groups.where("id != component").select(F.col("id").alias("doc_id")), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep one document with the least id, or one without an id if none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows, "_row").select(F.col("id").alias("_row"), "component")
+    groups = _stored(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component").agg(least.alias("least")).select("least._row")
+    copies = _stored(groups.join(kept, "_row", "left_anti").select("_row"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +60,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def generalise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by their kind and remove words that reveal them; ``n_chars`` follows the new text."""
-    spans = personal_data_spans(docs).where(F.size("spans") > 0).select(F.col("id").alias("doc_id"), "spans")
-    joined = docs.join(_stored(spans, "spans"), "doc_id", "left")
+    rows = _numbered(docs)
+    spans = personal_data_spans(rows, "_row").where(F.size("spans") > 0).select(F.col("id").alias("_row"), "spans")
+    joined = rows.join(_stored(spans, "spans"), "_row", "left")
     changed = F.col("spans").isNotNull()
     text = F.when(changed, generalised(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     joined = joined.withColumn("text", text).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
