@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import find_passages
+from ordermill.llm.fill_in_middle import rearranged, restored
 from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
@@ -15,13 +16,16 @@ from ordermill.llm.personal_data import KINDS, count_of, personal_data_spans, sp
 from ordermill.llm.quality import chi_square_quantile, outlier_distances, text_statistics
 from ordermill.llm.segmentation import sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
+from ordermill.llm.simhash import close_document_groups
 from ordermill.llm.tables import read_table
 from ordermill.llm.token_counts import token_count
 from ordermill.llm.toxicity import toxicity, train_toxicity
+from ordermill.llm.whitening import fit_whitening, whitened, whole_vectors
 from ordermill.session import scratch_path
 
 #: Normal quantile beyond which a document is an outlier: one ordinary document in about a million.
 OUTLIER_Z = 4.75
+WHITENED = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +126,45 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return documents.select("doc_id", sampled_pieces(spark, F.col("text"), F.col("doc_id"), model).alias("samples"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the 16 leading principal components, scaled to unit variance."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", whole_vectors(F.col("embedding"), 64.0, 1_000_000).alias("x")).where("x is not null")
+    fitted = fit_whitening(vectors.select("x"), 16)
+    if fitted is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = vectors.select("vec_id", whitened(spark, F.col("x"), fitted).alias("w"))
+    rows = rows.select("vec_id", F.col("w.deviation"), F.posexplode("w.entries").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(fitted.explained.tolist()), F.col("place") + 1).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text restored from that."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    moved = documents.select("doc_id", rearranged(F.col("text"), F.col("doc_id")).alias("r")).select("doc_id", "r.*")
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def close_fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of four-word n-grams differ in four bits or fewer."""
+    groups = close_document_groups(read_table(spark, tables_dir, "documents"))
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select(F.col("id").alias("doc_id"), fingerprint, F.col("component").alias("component_id"))
