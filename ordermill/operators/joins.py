@@ -73,3 +73,19 @@ def distinct_lines(items: DataFrame, key: str = ITEM_KEY) -> DataFrame:
 def lines_with_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct item lines joined to their orders (null or unknown order ids dropped)."""
     return join_orders_items(orders, distinct_lines(items))
+
+
+def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``orders`` with their distinct item lines as ``items``, an array of structs sorted by line key.
+
+    Orders without lines have an empty array.  Lines whose order is null or
+    unknown are dropped before lines are gathered, so they never form a group.
+    Items are shuffled once, by their order.
+    """
+    fields = [c for c in items.columns if c != ITEM_ORDER_KEY]
+    keys = orders.select(F.col(ORDER_KEY).alias(ITEM_ORDER_KEY))
+    known = items.join(keys, ITEM_ORDER_KEY, "left_semi").dropDuplicates([ITEM_ORDER_KEY, ITEM_KEY])
+    line = F.struct(ITEM_KEY, *[c for c in fields if c != ITEM_KEY])
+    nested = known.groupBy(F.col(ITEM_ORDER_KEY).alias(ORDER_KEY)).agg(F.sort_array(F.collect_list(line)).alias("items"))
+    joined = orders.join(nested, ORDER_KEY, "left")
+    return joined.select(*orders.columns, F.coalesce("items", F.array().cast(nested.schema["items"].dataType)).alias("items"))

@@ -50,6 +50,44 @@ def previous_in_group(
     return joined.withColumns(fixed).drop(b, "__rn", "__before")
 
 
+def next_in_group(df: DataFrame, group: str, order: list[str], carry: list[str], bucket: Column) -> DataFrame:
+    """Add ``next_<c>`` for each ``c`` in ``carry``: its value on the following row of the group, null on the last.
+
+    ``bucket`` is as for :func:`previous_in_group`, and never null.
+    """
+    b = "__bucket"
+    x = df.withColumn(b, bucket)
+    local_w = Window.partitionBy(group, b).orderBy(*order)
+    local = x.select(
+        "*",
+        F.lead(F.lit(True)).over(local_w).alias("__more"),
+        *[F.lead(c).over(local_w).alias(f"next_{c}") for c in carry],
+    )
+    first = x.groupBy(group, b).agg(F.min_by(F.struct(*carry), F.struct(*order)).alias("__first"))
+    after = first.select(group, b, F.lead("__first").over(Window.partitionBy(group).orderBy(b)).alias("__after"))
+    joined = local.join(after, [group, b], "left")
+    fixed = {f"next_{c}": F.when(F.col("__more"), F.col(f"next_{c}")).otherwise(F.col(f"__after.{c}")) for c in carry}
+    return joined.withColumns(fixed).drop(b, "__more", "__after")
+
+
+def carried_forward(df: DataFrame, group: str, order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """Fill each null in ``values`` with the last value before it in the group, if there is one.
+
+    ``bucket`` is as for :func:`previous_in_group`, and never null.
+    """
+    b = "__bucket"
+    x = df.withColumn(b, bucket)
+    so_far = Window.partitionBy(group, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = x.withColumns({v: F.last(v, ignorenulls=True).over(so_far) for v in values})
+    last = x.groupBy(group, b).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"__{v}") for v in values]
+    )
+    earlier = Window.partitionBy(group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(group, b, *[F.last(f"__{v}", ignorenulls=True).over(earlier).alias(f"__{v}") for v in values])
+    joined = local.join(before, [group, b], "left")
+    return joined.withColumns({v: F.coalesce(v, f"__{v}") for v in values}).drop(b, *[f"__{v}" for v in values])
+
+
 def prior_running_max(
     df: DataFrame,
     order_id: str,

@@ -24,6 +24,7 @@ REPORTS = {
     "joined_rows_with_nulls": orp.joined_rows_with_nulls,
     "full_extract_preview": orp.full_extract_preview,
     "order_items_dedupe": orp.order_items_dedupe,
+    "order_day_report": orp.order_day_report,
     "tag_frequency": tr.tag_frequency,
     "top_tags_since_year": tr.top_tags_since_year,
     "post_tags_unnested": tr.post_tags_unnested,
@@ -49,8 +50,11 @@ REPORTS = {
     "order_null_audit": oa.order_null_audit,
     "subtotal_mismatch_audit": oa.subtotal_mismatch_audit,
     "people_id_conflicts": oa.people_id_conflicts,
+    "customer_repeat_rate": oa.customer_repeat_rate,
+    "order_value_bands": oa.order_value_bands,
     "sale_report_typed": sr.sale_report_typed,
     "sale_report_monthly_customer_gross": sr.sale_report_monthly_customer_gross,
+    "sale_report_daily_gross": sr.sale_report_daily_gross,
     "sale_report_top_styles": sr.sale_report_top_styles,
     "sale_gross_mismatch_audit": sr.sale_gross_mismatch_audit,
     "order_report_export": lj.order_report_export,
@@ -59,6 +63,7 @@ REPORTS = {
     "warehouse_table_overwrite": lj.warehouse_table_overwrite,
     "people_warehouse_append": lj.people_warehouse_append,
     "rerun_safe_item_load": lj.rerun_safe_item_load,
+    "nested_order_load": lj.nested_order_load,
     "orphan_item_quarantine": lj.orphan_item_quarantine,
     "orders_by_day_export": lj.orders_by_day_export,
     "usd_function_in_sql": lj.usd_function_in_sql,
@@ -66,6 +71,10 @@ REPORTS = {
     "order_status_as_of": cf.order_status_as_of,
     "order_status_transitions": cf.order_status_transitions,
     "late_change_report": cf.late_change_report,
+    "order_status_history": cf.order_status_history,
+    "order_status_backlog": cf.order_status_backlog,
+    "order_changes_daily_volume": cf.order_changes_daily_volume,
+    "order_completion_time": cf.order_completion_time,
     "approx_daily_distinct_customers": es.approx_daily_distinct_customers,
     "approx_daily_subtotal_quantiles": es.approx_daily_subtotal_quantiles,
     "approx_top_tags": es.approx_top_tags,

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.status import normalise_status
-from ordermill.functions.time import epoch_micros
+from ordermill.functions.time import epoch_micros, month_label
 from ordermill.operators.changes import apply_changes
+from ordermill.operators.history import daily_backlog, order_periods
 from ordermill.operators.ordered import previous_in_group, prior_running_max
+from ordermill.operators.ranking import median_per_group
 from ordermill.session import scratch_path
 from ordermill.sinks.warehouse import WarehouseTable, overwrite, read
 from ordermill.tables import read_table
@@ -83,3 +85,68 @@ def late_changes(changes: DataFrame) -> DataFrame:
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_changes(_changes(spark, tables_dir))
+
+
+def write_order_history(orders: DataFrame, changes: DataFrame, target: WarehouseTable) -> DataFrame:
+    """Write the periods of every order to the history table ``target`` and return it."""
+    overwrite(order_periods(orders, changes), target)
+    return read(orders.sparkSession, target)
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every order with the period it held, from the change feed over shop_orders."""
+    target = WarehouseTable(path=scratch_path(spark, "order_status_history"))
+    return write_order_history(read_table(spark, tables_dir, "shop_orders"), _changes(spark, tables_dir), target)
+
+
+def status_backlog(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders by normalised status at the end of each day from the first to the last change."""
+    first, last = changes.agg(F.min(F.to_date("changed_at")), F.max(F.to_date("changed_at"))).first()
+    if first is None:
+        return orders.sparkSession.createDataFrame([], "day date, status string, orders bigint")
+    return daily_backlog(order_periods(orders, changes), first, last)
+
+
+def order_status_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_backlog(read_table(spark, tables_dir, "shop_orders"), _changes(spark, tables_dir))
+
+
+def changes_by_day(changes: DataFrame) -> DataFrame:
+    """Per day and operation: changes, those that arrived late, and their share."""
+    late = prior_running_max(changes.dropDuplicates(["change_id"]).select("change_id", "op", "changed_at"), "change_id", "changed_at", out="latest")
+    counts = late.groupBy(F.to_date("changed_at").alias("change_day"), "op").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_if(F.col("latest") > F.col("changed_at")).alias("late_changes")
+    )
+    return counts.withColumn("late_share", F.col("late_changes") / F.col("changes"))
+
+
+def order_changes_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes_by_day(_changes(spark, tables_dir))
+
+
+HOUR_US = 3_600_000_000
+
+
+def completion_times(changes: DataFrame) -> DataFrame:
+    """Per month of entry: new orders, how many were completed, and the median hours that took.
+
+    An order is entered by its first INSERT and completed by the first UPDATE to
+    COMPLETE after it, unless the order is removed or inserted again before that.
+    Orders entered as COMPLETE are left out.
+    """
+    steps = changes.select("order_id", "op", normalise_status("order_status").alias("status"), F.struct("changed_at", "change_id").alias("k"))
+    entered = steps.where("op = 'INSERT'").groupBy("order_id").agg(F.min(F.struct("k", "status")).alias("entry"))
+    later = steps.join(entered, "order_id").where("k > entry.k").groupBy("order_id").agg(
+        F.min(F.when(F.col("op").isin("INSERT", "DELETE"), F.col("k"))).alias("reset"),
+        F.min(F.when((F.col("op") == "UPDATE") & (F.col("status") == "COMPLETE"), F.col("k"))).alias("complete"),
+    )
+    completed = F.when(F.col("reset").isNull() | (F.col("complete") < F.col("reset")), F.col("complete.changed_at"))
+    taken = (epoch_micros(completed) - epoch_micros("entry.k.changed_at")).alias("taken")
+    orders = entered.where("not entry.status <=> 'COMPLETE'").join(later, "order_id", "left").select(month_label("entry.k.changed_at").alias("entry_month"), taken)
+    counts = orders.groupBy("entry_month").agg(F.count(F.lit(1)).alias("entered_orders"), F.count("taken").alias("completed_orders"))
+    medians = median_per_group(orders.where("taken is not null"), "entry_month", "taken", HOUR_US)
+    return counts.join(medians, "entry_month", "left").select("entry_month", "entered_orders", "completed_orders", (F.col("median") / HOUR_US).alias("median_hours"))
+
+
+def order_completion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completion_times(_changes(spark, tables_dir))

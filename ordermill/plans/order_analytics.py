@@ -8,14 +8,19 @@ Money is summed as ``DECIMAL(12, 2)`` amounts, which gives exact
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import INR_PER_USD, as_money
 from ordermill.functions.status import ORDER_STATUSES, default_status, normalise_status
 from ordermill.functions.time import calendar_day, month_label
+from ordermill.functions.udfs import scalar_udf
 from ordermill.operators.aggregates import null_audit
-from ordermill.operators.joins import distinct_lines, lines_with_orders
+from ordermill.operators.joins import ITEM_ORDER_KEY, distinct_lines, lines_with_orders
 from ordermill.operators.ordered import previous_in_group
 from ordermill.operators.ranking import top_k, top_k_per_group
 from ordermill.tables import read_table
@@ -288,3 +293,50 @@ def people_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("bigint").alias("row_count"))
         .where(F.col("versions") >= 2)
     )
+
+
+#: Dates that stand for an unknown one.
+PLACEHOLDER_DATES = ("1970-01-01", "2099-12-31")
+
+
+def repeat_rate(orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per month of first order: customers, and how many of them order again within ``within_days`` of their first day."""
+    known = orders.select("order_customer_id", calendar_day("order_date").alias("day")).dropna()
+    known = known.where(~F.col("day").cast("string").isin(*PLACEHOLDER_DATES))
+    daily = known.groupBy("order_customer_id", "day").agg(F.count(F.lit(1)).alias("orders"))
+    by_day = Window.partitionBy("order_customer_id").orderBy("day")  # one row per day: bounded by the calendar
+    firsts = daily.select("day", "orders", F.lead("day").over(by_day).alias("next"), F.row_number().over(by_day).alias("k")).where("k = 1")
+    again = (F.col("orders") > 1) | F.coalesce(F.datediff("next", "day") <= within_days, F.lit(False))
+    rates = firsts.groupBy(month_label("day").alias("first_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(again).alias("repeat_customers")
+    )
+    return rates.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_rate(_orders(spark, tables_dir))
+
+
+def usd_value_band(total: pd.Series) -> pd.Series:
+    """Small orders are worth less than 25 USD, large ones 100 USD or more."""
+    usd = total / INR_PER_USD
+    return pd.Series(np.select([usd < 25, usd < 100, usd >= 100], ["small", "medium", "large"], None), index=total.index)
+
+
+def value_bands(orders: DataFrame, items: DataFrame, band: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """Orders and revenue per month and band, where ``band`` names the band of each order's total in INR.
+
+    ``band`` gets many totals at a time, with NaN for orders without one, and
+    returns as many strings or nulls.
+    """
+    totals = distinct_lines(items).groupBy(F.col(ITEM_ORDER_KEY).alias("order_id")).agg(revenue().alias("total"))
+    valued = orders.select("order_id", month_label("order_date").alias("month")).join(totals, "order_id", "left")
+    banded = valued.withColumn("band", scalar_udf(band, "string")(F.col("total").cast("double")))
+    return banded.groupBy("month", "band").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").cast("decimal(22,2)").alias("revenue_inr")
+    )
+
+
+def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders and revenue by value band in USD."""
+    return value_bands(_orders(spark, tables_dir), read_table(spark, tables_dir, "order_items"), usd_value_band)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import to_usd
+from ordermill.functions.money import as_money, to_usd
 from ordermill.functions.status import recode_status
-from ordermill.functions.time import epoch_seconds
+from ordermill.functions.time import calendar_day, epoch_seconds
 from ordermill.operators.aggregates import count_where, daily_orders_and_revenue, daily_row_count
 from ordermill.operators.filters import filter_any_null
 from ordermill.operators.joins import distinct_lines, full_join_orders_items, join_orders_items
 from ordermill.operators.ranking import sort_rows
+from ordermill.session import stored
 from ordermill.tables import read_table
 
 
@@ -32,6 +33,20 @@ def daily_joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_row_count(join_orders_items(orders, items).select("order_date"))
 
 
+def day_report(lines: DataFrame) -> DataFrame:
+    """Joined rows, distinct orders and revenue of each calendar day from order lines; null dates are one day."""
+    return lines.groupBy(calendar_day("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("joined_rows"),
+        F.count_distinct("order_id").alias("daily_orders_count"),
+        F.sum(as_money("order_item_product_price", 18)).cast("double").alias("daily_orders_revenue"),
+    )
+
+
+def order_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report from order lines that are joined once and stored by column."""
+    return day_report(stored(join_orders_items(*_orders_items(spark, tables_dir)), "order_lines"))
+
+
 def order_load_side_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input, join and Waiting-status counts of the warehouse load, as one row.
 

@@ -104,6 +104,14 @@ def sale_report_monthly_customer_gross(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def sale_report_daily_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces and gross amount per sale day and size."""
+    return typed_sales(spark, tables_dir).groupBy("sale_date", "size").agg(
+        F.sum(F.col("pcs").cast("bigint")).alias("pcs_total"),
+        F.sum("gross_amt").cast("decimal(22,2)").alias("gross_total"),
+    )
+
+
 def sale_report_top_styles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` styles with the most pieces sold (ties by style)."""
     typed = typed_sales(spark, tables_dir).where(F.col("style").isNotNull())

@@ -7,13 +7,15 @@ of files in a given format (``path``).  Catalog tables go through
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.session import cut_lineage
+from ordermill.sources.jdbc import JdbcConnection, database_tables
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,12 @@ class WarehouseTable:
     def describe(self) -> str:
         return self.name or self.path
 
+    def child(self, table: str) -> WarehouseTable:
+        """The table of that name in this catalog database or folder."""
+        if self.name:
+            return replace(self, name=f"{self.name}.`{table}`")
+        return replace(self, path=f"{self.path.rstrip('/')}/{table}")
+
 
 #: Formats whose ``path`` is a folder of files; the path of other formats means what their connector says.
 FILE_FORMATS = {"parquet", "orc", "csv", "json", "text", "avro", "xml"}
@@ -52,10 +60,16 @@ def exists(spark: SparkSession, table: WarehouseTable) -> bool:
     if table.format.lower() in FILE_FORMATS and _path_exists(spark, table.path) is False:
         return False
     try:
-        spark.read.format(table.format).options(**table.options).load(table.path).schema
+        read(spark, table).schema
         return True
     except AnalysisException:
         return False
+    except Py4JJavaError:
+        if table.format.lower() != "jdbc":
+            raise
+        # The database answers that there is no such table, or it cannot be reached, which raises again here.
+        database_tables(spark, JdbcConnection(url=table.options["url"], options=table.options))
+        return False
 
 
 def read(spark: SparkSession, table: WarehouseTable, merge_schema: bool = False) -> DataFrame:
@@ -98,13 +112,36 @@ def overwrite(df: DataFrame, table: WarehouseTable, reads_target: bool = False,
     _write(cut_lineage(df) if reads_target else df, table, "overwrite", partition_by)
 
 
+DYNAMIC = "spark.sql.sources.partitionOverwriteMode"
+
+
 def overwrite_partitions(df: DataFrame, table: WarehouseTable, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions are left as they are."""
-    if table.name and exists(df.sparkSession, table):
-        columns = read(df.sparkSession, table).columns
-        df.select(columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table.name)
+    spark = df.sparkSession
+    if not table.name or not exists(spark, table):
+        _write(df, table, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+        return
+    before = spark.conf.get(DYNAMIC)
+    try:
+        spark.conf.set(DYNAMIC, "dynamic")  # an insert into a catalog table knows no such option
+        df.select(read(spark, table).columns).write.mode("overwrite").insertInto(table.name)
+    finally:
+        spark.conf.set(DYNAMIC, before)
+
+
+def replace_partition(df: DataFrame, table: WarehouseTable, column: str, value: str) -> None:
+    """Let the rows of ``df`` be all that the partition ``column = value`` holds, also if there are none.
+
+    ``df`` has no partition column, and the table no other one.
+    """
+    if table.name:
+        columns = [c for c in read(df.sparkSession, table).columns if c != column]
+        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{column}` = '{quoted}') SELECT * FROM {{rows}}", rows=df.select(columns)
+        )
         return
-    _write(df, table, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+    df.write.mode("overwrite").format(table.format).options(**table.options).save(f"{table.path.rstrip('/')}/{column}={value}")
 
 
 def audited_append(spark: SparkSession, df: DataFrame, table: WarehouseTable) -> DataFrame:
