@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and check.  A word that shares documents with such an entity can reveal
 it even when the entity itself is hidden: if most documents that have the word
-have the same entity, reading the word is as good as reading the entity.  How
-much words tell of entities is estimated from the documents that they share over
-the whole corpus; words beyond the limit are marked as well, wherever they occur.
+have the same entity, and few others do, reading the word is as good as reading
+the entity.  How much words tell of entities is estimated from the documents that
+they share over the whole corpus; words beyond the limit are marked as well,
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -94,13 +95,16 @@ class Disclosure:
 
     Who reads the word lacks at most ``hidden_bits`` of the information which
     entity the document has: the negative logarithm of the entity's share among
-    the documents with the word.  At least two different texts must have both.
-    A single one would make every word that is used once reveal its document's
-    entities, and copies of it prove no more; that a rare word meets an entity
-    of few documents twice is hardly ever chance.
+    the documents with the word.  The word has to tell ``told_bits`` of it, the
+    logarithm of how much larger that share is than among all documents, so what
+    many documents have, such as a contact address below each, is not revealed
+    by the words around it.  Over all different texts with both, the word has to
+    tell ``proof_bits``: fewer are met by chance.
     """
 
     hidden_bits: float = 1.0
+    told_bits: float = 6.0
+    proof_bits: float = 16.0
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -110,20 +114,30 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _most_shared(found: DataFrame) -> DataFrame:
-    """``word, together``: the most documents that a word shares with one entity, if these have different texts.
+def _revealing_words(found: DataFrame, documents_of: DataFrame, total: int, limits: Disclosure) -> DataFrame:
+    """Words that reveal an entity.  ``found`` are the documents with entities, ``documents_of`` counts those of each word.
 
-    Entities of the same documents share the same words, so they are counted as one group.
+    Copies of a text count as documents, not as further texts.  Entities of the
+    same texts share the same words, so they are counted as one group.  Words of
+    far more documents than an entity has cannot reveal it and never meet it.
     """
-    differ = F.min("copy") != F.max("copy")
     names = F.array_distinct(F.transform("entities", lambda s: F.concat_ws(":", s["kind"], s["value"])))
-    entities = found.select("id", "copy", F.explode(names).alias("entity"))
-    groups = entities.groupBy("entity").agg(F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id"))).alias("group"), differ.alias("differ"))
-    groups = entities.join(groups.where("differ").drop("differ"), "entity").groupBy("id").agg(F.collect_set("group").alias("groups"))
-    pairs = found.join(_stored(groups, "groups"), "id").select("copy", "words", F.explode("groups").alias("group"))
-    pairs = pairs.select("copy", "group", F.explode("words").alias("word")).groupBy("group", "word")
-    pairs = pairs.agg(F.count(F.lit(1)).alias("together"), differ.alias("differ")).where("differ")
-    return pairs.groupBy("word").agg(F.max("together").alias("together"))
+    texts = found.groupBy("copy").agg(F.count(F.lit(1)).alias("copies"), F.any_value(names).alias("names"), F.any_value("words").alias("words"))
+    texts = _stored(texts, "texts")
+    entities = texts.select("copy", "copies", F.explode("names").alias("entity"))
+    group = F.struct(F.sum("copies").alias("documents"), F.bit_xor(F.xxhash64("copy")).alias("members"))
+    rare = F.log2(total / F.col("group.documents")) >= limits.told_bits
+    groups = entities.groupBy("entity").agg(group.alias("group"), F.count(F.lit(1)).alias("texts")).where((F.col("texts") > 1) & rare)
+    groups = entities.join(groups, "entity").select("copy", "group").distinct()
+
+    words = texts.join(groups.select("copy").distinct(), "copy", "left_semi").select("copy", "copies", F.explode("words").alias("word"))
+    pairs = words.join(documents_of, "word").join(groups, "copy")
+    pairs = pairs.where(F.col("documents") <= F.col("group.documents") * 2**limits.hidden_bits)
+    shared = pairs.groupBy("word", "documents", "group").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts"))
+    share = F.col("together") / F.col("documents")
+    told = F.log2(share * total / F.col("group.documents"))
+    enough = (-F.log2(share) <= limits.hidden_bits) & (told >= limits.told_bits) & (told * F.col("texts") >= limits.proof_bits)
+    return shared.where((F.col("texts") > 1) & enough).select("word").distinct()
 
 
 def personal_data_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -131,25 +145,25 @@ def personal_data_spans(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     Both are arrays of ``start, order, end, kind, value`` sorted by start and
     kind, in characters from 0 with the end exclusive; revealing words are of
-    kind ``term``.  A null text has none.  Ids are unique; other columns are
-    ignored.
+    kind ``term``.  A null text has none.  Each row comes back once, whatever
+    its id; other columns are ignored.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("copy", F.md5("text"))
 
     found = texts.withColumn("entities", entity_spans(F.col("text")))
     words = F.when(F.size("entities") > 0, _words(F.col("text")))
-    found = _stored(found.select("id", "entities", F.xxhash64("text").alias("copy"), words.alias("words")), "entities")
+    found = _stored(found.select("id", "copy", "entities", words.alias("words")), "entities")
 
-    told = _most_shared(found.where(F.size("entities") > 0))
-    having = texts.select("id", F.explode(_words(F.col("text"))).alias("word"))
+    having = texts.select("copy", F.explode(_words(F.col("text"))).alias("word"))
     documents_of = having.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    hidden = F.log2(F.col("documents") / F.col("together"))
-    revealing = _stored(told.join(documents_of, "word").where(hidden <= disclosure.hidden_bits).select("word"), "revealing")
-    marked = _stored(having.join(revealing, "word").groupBy("id").agg(F.concat_ws("|", F.sort_array(F.collect_set("word"))).alias("words")), "terms")
+    revealing = _revealing_words(found.where(F.size("entities") > 0), documents_of, max(1, found.count()), disclosure)
+    marked = having.join(_stored(revealing, "revealing"), "word").groupBy("copy")
+    marked = _stored(marked.agg(F.concat_ws("|", F.sort_array(F.collect_set("word"))).alias("words")), "terms")
 
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
-    terms = texts.join(marked, "id").select("id", _matches(F.col("text"), pattern, len(KINDS), "term").alias("terms"))
-    both = found.select("id", "entities").join(terms, "id", "left")
+    terms = texts.join(marked, "copy").select("copy", _matches(F.col("text"), pattern, len(KINDS), "term").alias("terms")).dropDuplicates(["copy"])
+    both = found.select("id", "copy", "entities").join(terms, "copy", "left")
 
     def apart(term: Column) -> Column:
         return ~F.exists("entities", lambda e: (e["start"] <= term["start"]) & (term["end"] <= e["end"]))

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ordermill.llm.language_id import language, train_context_trees
-from ordermill.llm.personal_data import personal_data_spans, spans_text
+from ordermill.llm.personal_data import Disclosure, personal_data_spans, spans_text
 from ordermill.llm.segmentation import Pieces, decoded, sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.token_counts import token_count
@@ -58,11 +58,16 @@ def test_personal_data_spans(spark):
     assert [r[0] for r in found] == ["email:2:8,ip:10:18", "card:0:19", "phone:0:17", "", ""]
 
 
+def ordinary_texts(n):
+    """Texts without personal data, of common words."""
+    return [" ".join(made_up_words(1000 + k, 12, vocabulary=40)) for k in range(n)]
+
+
 def test_words_that_only_stand_beside_one_entity_are_marked(spark):
     # A made-up address that a rare name gives away in different surroundings.
     rest = made_up_words(3, 60)
     texts = [f"{rest[k]} {rest[k + 10]} zebulon a@b.co {rest[k + 20]} {rest[k + 30]}" for k in range(5)] + ["here zebulon alone", "nothing here"]
-    found = personal_data_spans(frame(spark, texts)).where("id >= 5").orderBy("id").select(spans_text(F.col("spans"))).collect()
+    found = personal_data_spans(frame(spark, texts + ordinary_texts(1200))).where("id in (5, 6)").orderBy("id").select(spans_text(F.col("spans"))).collect()
     assert [r[0] for r in found] == ["term:5:12", ""]
 
 
@@ -71,10 +76,22 @@ def test_words_far_from_the_entity_that_they_share_documents_with_are_marked(spa
     rest = made_up_words(3, 90, vocabulary=5000)
     lines = [" ".join(rest[30 * k : 30 * k + 30]) for k in range(3)]
     texts = [f"+1 (555) 123-4567\n{lines[k]}\nZeb" for k in range(2)] + [f"once 10.0.0.1 {lines[2]}"] * 2 + ["here zeb alone", "once more"]
-    found = personal_data_spans(frame(spark, texts)).where("id >= 4").orderBy("id").select(spans_text(F.col("spans"))).collect()
+    found = personal_data_spans(frame(spark, texts + ordinary_texts(1200))).where("id in (4, 5)").orderBy("id").select(spans_text(F.col("spans"))).collect()
     assert [r[0] for r in found] == ["term:5:8", ""]
 
 
+def test_words_around_an_address_of_many_documents_are_not_marked(spark):
+    # A made-up contact address below 70 % of the texts; a name still gives a rarer one away.
+    texts = [t + ("\nfor all questions write to desk@shop.example" if k % 10 < 7 else "") for k, t in enumerate(ordinary_texts(1500))]
+    texts += [f"{t} zebulon z{k % 2}@home.example" for k, t in enumerate(ordinary_texts(8))] + ["zebulon was here", "all questions"]
+    rows = [(None if k % 3 else 7, t) for k, t in enumerate(texts)]
+    rows += rows[-3:]
+    found = personal_data_spans(spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("copy", F.lit(1)), disclosure=Disclosure(hidden_bits=1.5))
+    terms = Counter(s.value for r in found.collect() for s in r.spans if s.kind == "term")
+    assert found.count() == len(rows)
+    assert terms == {"zebulon": 8 + 1 + 2}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"]}
     rows = []
