@@ -30,41 +30,51 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` for each row, written down to stay the same: ids can be null or repeated."""
-    return _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def _free(docs: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``docs`` has, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` with a number ``row`` for each row, written down to stay the same: ids can be null or repeated."""
+    return _stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below 0.3, as learned from ``labels``."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
-    return docs.withColumn("_score", toxicity(spark, F.col("text"), model)).where("_score < 0.3").drop("_score")
+    return docs.where(toxicity(spark, F.col("text"), model) < 0.3)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one document with the least id, or one without an id if none has any."""
-    rows = _numbered(docs)
-    groups = near_duplicate_groups(rows, "_row").select(F.col("id").alias("_row"), "component")
-    groups = _stored(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component").agg(least.alias("least")).select("least._row")
-    copies = _stored(groups.join(kept, "_row", "left_anti").select("_row"), "copies")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    row = _free(docs, "row")
+    rows = _numbered(docs, row)
+    ids = rows.select(F.col(row).alias("id"), "doc_id")
+    groups = _stored(near_duplicate_groups(rows.select(row, "text"), row).join(ids, "id"), "groups")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
+    kept = groups.groupBy("component").agg(least.alias("least")).select("least.id")
+    copies = _stored(groups.join(kept, "id", "left_anti").select(F.col("id").alias(row)), "copies")
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a ten-word passage of ``benchmark``."""
     found = find_passages(read_table(spark, sf_dir, "benchmark"), F.col("text"))
-    return docs.withColumn("_found", found).where(F.size("_found.words") == 0).drop("_found")
+    return docs.where(F.size(found["words"]) == 0)
 
 
 def generalise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by their kind and remove words that reveal them; ``n_chars`` follows the new text."""
-    rows = _numbered(docs)
-    spans = personal_data_spans(rows, "_row").where(F.size("spans") > 0).select(F.col("id").alias("_row"), "spans")
-    joined = rows.join(_stored(spans, "spans"), "_row", "left")
-    changed = F.col("spans").isNotNull()
-    text = F.when(changed, generalised(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    row, spans = _free(docs, "row"), _free(docs, "spans")
+    rows = _numbered(docs, row)
+    found = personal_data_spans(rows.select(row, "text"), row).where(F.size("spans") > 0)
+    joined = rows.join(_stored(found.select(F.col("id").alias(row), F.col("spans").alias(spans)), "spans"), row, "left")
+    changed = F.col(spans).isNotNull()
+    text = F.when(changed, generalised(F.col("text"), F.col(spans))).otherwise(F.col("text"))
     joined = joined.withColumn("text", text).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return joined.select(docs.columns)
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.tables import struct_array, text_function
+from ordermill.llm.tables import release_memory, struct_array, text_function
 from ordermill.llm.text_arrays import NOT_SPACE, Words, grams, mixed, slices, words
 from ordermill.operators.graph import connected_components
 from ordermill.session import cut_lineage
@@ -38,6 +38,8 @@ GRAM_BITS = 52
 PACKED_BITS = 40
 #: N-grams that one task packs at a time.
 PACK_GRAMS = 500_000
+#: N-grams of a bucket, which one task holds.
+BUCKET_GRAMS = 1_500_000
 #: Ranges of hash values by which the overlap of two sets is bounded.
 RANGES = 64
 
@@ -94,6 +96,16 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.append(start, len(values)))
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _wide(counts: bytes, n: int) -> np.ndarray:
+    """The ``n`` counts again."""
+    return np.frombuffer(counts, f"u{len(counts) // max(1, n)}" if n else np.uint8).astype(np.int64)
+
+
 def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, spread: np.ndarray | None = None) -> Iterator[dict]:
     """One row for each bucket: its class ids, how many tokens each has, the sizes of their sets, the tokens."""
     order = np.argsort(bucket, kind="stable")
@@ -104,8 +116,8 @@ def _packed(bucket: np.ndarray, ids: np.ndarray, sizes: np.ndarray, tokens: np.n
         yield {
             "bucket": int(bucket[start]),
             "ids": ids[part][first].tobytes(),
-            "counts": counts.astype(np.uint32).tobytes(),
-            "sizes": sizes[part][first].astype(np.uint32).tobytes(),
+            "counts": _narrow(counts),
+            "sizes": _narrow(sizes[part][first]),
             "tokens": np.ascontiguousarray(tokens[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 6 if spread is not None else 5]).tobytes(),
             "spread": None if spread is None else np.minimum(spread[order][part], 2**32 - 1).astype(np.uint32).tobytes(),
         }
@@ -115,13 +127,14 @@ def _unpacked(rows: list[dict]) -> tuple[np.ndarray, ...]:
     """Bucket, class id, set size, token and spread of every token in ``rows``."""
     parts: list[list[np.ndarray]] = [[], [], [], [], []]
     for r in rows:
-        counts = np.frombuffer(r["counts"], np.uint32)
+        ids = np.frombuffer(r["ids"], np.int64)
+        counts = _wide(r["counts"], len(ids))
         n, width = int(counts.sum()), 6 if r["spread"] is not None else 5
         tokens = np.zeros((n, 8), dtype=np.uint8)
         tokens[:, :width] = np.frombuffer(r["tokens"], np.uint8).reshape(n, width)
         parts[0].append(np.full(n, r["bucket"], dtype=np.uint64))
-        parts[1].append(np.repeat(np.frombuffer(r["ids"], np.int64), counts))
-        parts[2].append(np.repeat(np.frombuffer(r["sizes"], np.uint32), counts).astype(np.int64))
+        parts[1].append(np.repeat(ids, counts))
+        parts[2].append(np.repeat(_wide(r["sizes"], len(ids)), counts))
         parts[3].append(tokens.reshape(-1).view("<u8"))
         parts[4].append(np.frombuffer(r["spread"], np.uint32) if width == 6 else np.zeros(n, dtype=np.uint32))
     return tuple(np.concatenate(p) if p else np.zeros(0, dtype=np.int64) for p in parts)
@@ -161,6 +174,7 @@ def _deal_by_gram(size: int, buckets: int):
                     have, total = [], 0
         if have:
             yield _batch(pack(have))
+        release_memory()
 
     return run
 
@@ -191,6 +205,7 @@ def _return_shared(buckets: int):
         by_id = np.argsort(ids[order], kind="stable")
         order, spread = order[by_id], spread[by_id]
         yield _batch(list(_packed(_bucket_of(ids[order], buckets), ids[order], sizes[order], tokens[order], spread)))
+        release_memory()
 
     return run
 
@@ -227,6 +242,7 @@ def _sorted_sets(percent: int):
             ],
             names=["id", "n", "inside", "odd", "ranges", "tokens"],
         )
+        release_memory()
 
     return run
 
@@ -285,19 +301,16 @@ def near_duplicate_groups(
     Ids are unique integers.  A document without words (null, empty or white
     space) has ``n`` 0 and is a group of its own.  Other columns are ignored.
     """
-    spark = documents.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # a task holds the n-grams of one bucket
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(texts.select("id", gram_set_signature(F.col("text"), size).alias("s")).select("id", "s.*"))
 
+    buckets = 1 + (signed.agg(F.sum("n")).first()[0] or 0) // BUCKET_GRAMS
     dealt = texts.select("text").mapInArrow(_deal_by_gram(size, buckets), PACKED).repartitionById(buckets, F.col("bucket"))
     back = dealt.mapInArrow(_return_shared(buckets), PACKED).repartitionById(buckets, F.col("bucket"))
     sets = cut_lineage(back.mapInArrow(_sorted_sets(percent), SETS))
 
-    have = F.size("tokens")
-    prefix = F.posexplode(F.slice("tokens", F.lit(1), F.col("inside").cast("int"))).alias("k", "token")
-    members = sets.select("id", "n", "odd", have.alias("have"), prefix)
-    members = members.select("token", F.struct("odd", "id", "n", (F.col("n") - F.col("have") + F.col("k")).alias("pos"), "have").alias("m"))
+    prefixes = sets.select("id", "n", "odd", F.size("tokens").alias("have"), F.slice("tokens", F.lit(1), F.col("inside").cast("int")).alias("prefix"))
+    members = _members(prefixes)
     hubs = members.groupBy("token").agg(F.min("m").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     near = members.join(hubs, "token").where(F.col("m.id") != F.col("hub.id")).where(_filtered("m", "hub", percent))
     best = near.groupBy(F.col("m.id").alias("src"), F.col("hub.id").alias("dst")).agg(F.count(F.lit(1)).alias("common"))
@@ -305,8 +318,9 @@ def near_duplicate_groups(
     links = cut_lineage(_verified(best, sets, percent))
 
     groups = cut_lineage(connected_components(sets.select(F.col("id").alias("node")), links))
-    placed = groups.join(sets.select(F.col("id").alias("node"), "ranges"), "node")
-    rest = cut_lineage(_verified(_pairs_between_groups(members, placed, percent), sets, percent))
+    placed = groups.withColumnRenamed("node", "id")
+    held = _members(prefixes.join(placed, "id").join(sets.select("id", "ranges"), "id"), "component", "ranges")
+    rest = cut_lineage(_verified(_pairs_between_groups(held, percent), sets, percent))
     groups = connected_components(groups.select("node"), links.unionByName(rest))
 
     classes = signed.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("least"))
@@ -316,13 +330,19 @@ def near_duplicate_groups(
     return signed.join(placed, ["a", "b", "n"], "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 
-def _pairs_between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _members(prefixes: DataFrame, *others: str) -> DataFrame:
+    """``token, m``: each n-gram of a prefix with the set it is from and its place there."""
+    each = prefixes.select("id", "n", "odd", "have", *others, F.posexplode("prefix").alias("k", "token"))
+    place = (F.col("n") - F.col("have") + F.col("k")).alias("pos")
+    return each.select("token", F.struct("odd", "id", "n", place, "have").alias("m"), *others)
+
+
+def _pairs_between_groups(held: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a prefix n-gram, pass the filters and are not yet in one group.
 
     Members of an n-gram's largest group need no comparison with each other, so
     only those outside it are joined with all members.
     """
-    held = members.join(groups, F.col("m.id") == F.col("node")).select("token", "m", "component", "ranges")
     sizes = held.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed_tokens = sizes.groupBy("token").agg(F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     held = held.join(mixed_tokens.select("token", "largest"), "token")

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.tables import lists, struct_array
+from ordermill.llm.tables import lists, release_memory, struct_array
 from ordermill.llm.text_arrays import BASE, BASE_INVERSE, BYTE_VALUE, power_table, mixed, slices, utf8
 
 SPACE = "▁"
@@ -35,7 +35,7 @@ BYTE_COST = -12.0
 #: Bits of a hash that are looked at first.
 MAYBE_MASK = np.uint64(2**20 - 1)
 #: Text that is searched at a time; words that repeat in it are built once.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 300_000
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
 
@@ -305,6 +305,7 @@ def sampled_pieces(spark: SparkSession, text: Column, key: Column, model_path: s
             numbers = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
             for at, part in slices(texts, BATCH_BYTES):
                 yield _sample_arrays(part, numbers[at : at + len(part)], shared.value, k)
+        release_memory()
 
     return F.arrow_udf(run, SAMPLES)(text, F.xxhash64(F.lit(seed), key))
 

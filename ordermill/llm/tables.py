@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker that waits for its next task would keep it from others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def text_function(returns: str, compute: Callable[[pa.Array], pa.Array]) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to slices of whole texts, each of bounded size."""
 
@@ -22,6 +31,7 @@ def text_function(returns: str, compute: Callable[[pa.Array], pa.Array]) -> Call
         for texts in batches:
             for _, part in slices(texts):
                 yield compute(part)
+        release_memory()
 
     return F.arrow_udf(run, returns)
 
