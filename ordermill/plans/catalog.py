@@ -13,6 +13,7 @@ from ordermill.plans import order_analytics as oa
 from ordermill.plans import order_reports as orp
 from ordermill.plans import sales_reports as sr
 from ordermill.plans import tag_reports as tr
+from ordermill.plans import upkeep as up
 
 REPORTS = {
     "daily_orders_revenue": orp.daily_orders_revenue,
@@ -56,6 +57,7 @@ REPORTS = {
     "sale_report_monthly_customer_gross": sr.sale_report_monthly_customer_gross,
     "sale_report_daily_gross": sr.sale_report_daily_gross,
     "sale_report_top_styles": sr.sale_report_top_styles,
+    "customer_statement_export": sr.customer_statement_export,
     "sale_gross_mismatch_audit": sr.sale_gross_mismatch_audit,
     "order_report_export": lj.order_report_export,
     "full_order_extract": lj.full_order_extract,
@@ -66,6 +68,7 @@ REPORTS = {
     "nested_order_load": lj.nested_order_load,
     "orphan_item_quarantine": lj.orphan_item_quarantine,
     "orders_by_day_export": lj.orders_by_day_export,
+    "order_archive_move": up.order_archive_move,
     "usd_function_in_sql": lj.usd_function_in_sql,
     "order_changes_upsert": cf.order_changes_upsert,
     "order_status_as_of": cf.order_status_as_of,

@@ -221,9 +221,8 @@ def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_usd_revenue(spark: SparkSession, tables_dir: str, rate: float = INR_PER_USD) -> DataFrame:
-    """Per calendar day: distinct orders, INR line revenue and the same in USD."""
-    lines = _lines(spark, tables_dir)
+def usd_revenue_by_day(lines: DataFrame, rate: float = INR_PER_USD) -> DataFrame:
+    """Per calendar day of distinct order lines: distinct orders, INR line revenue and the same in USD."""
     daily = lines.groupBy(calendar_day("order_date").alias("order_day")).agg(
         F.count_distinct("order_id").alias("orders"),
         revenue().cast("decimal(22,2)").alias("revenue_inr"),
@@ -231,6 +230,11 @@ def daily_usd_revenue(spark: SparkSession, tables_dir: str, rate: float = INR_PE
     return daily.withColumn("revenue_usd", F.col("revenue_inr").cast("double") / F.lit(float(rate)))
 
 
+def daily_usd_revenue(spark: SparkSession, tables_dir: str, rate: float = INR_PER_USD) -> DataFrame:
+    """Per calendar day: distinct orders, INR line revenue and the same in USD."""
+    return usd_revenue_by_day(_lines(spark, tables_dir), rate)
+
+
 def order_status_defaults(spark: SparkSession, tables_dir: str, default: str = "UNKNOWN") -> DataFrame:
     """Orders with a missing (null or blank) status given ``default``, and a flag where it was."""
     orders = _orders(spark, tables_dir)

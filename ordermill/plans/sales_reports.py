@@ -7,9 +7,10 @@ the rows into typed rows and quarantined rows that carry a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.csv_format import read_options
 from ordermill.functions.sales import (
     clean_customer,
     clean_size,
@@ -21,6 +22,7 @@ from ordermill.functions.sales import (
 from ordermill.functions.time import month_label
 from ordermill.operators.ranking import top_k
 from ordermill.session import cut_lineage, scratch_path
+from ordermill.sinks.csv import csv_export
 from ordermill.sinks.warehouse import WarehouseTable, overwrite, read
 from ordermill.tables import read_table
 
@@ -130,3 +132,45 @@ def sale_gross_mismatch_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return checked.where(F.col("gross_amt") != F.col("expected_gross")).withColumn(
         "difference", (F.col("gross_amt") - F.col("expected_gross")).cast("decimal(25,2)")
     )
+
+
+STATEMENT_SCHEMA = (
+    "customer string, line_no bigint, sale_index bigint, sale_date date, style string, pcs int, "
+    "gross_amt decimal(14,2), running_gross decimal(28,2)"
+)
+
+
+def export_statements(sales: DataFrame, path: str) -> None:
+    """Replace the folder at ``path`` with one headed CSV file per customer: typed sales by date, with a running balance.
+
+    Each file lies in a folder named after the customer, with a digest that
+    keeps alike names apart.  Rows without a customer are left out.  One shuffle
+    brings a customer's rows together and sorts them, spilling to disk where they
+    exceed memory; the balance and the file follow this order, row by row.
+    """
+    name = F.substring(F.regexp_replace(F.lower("customer"), "[^a-z0-9]+", "-"), 1, 40)
+    # Never null, so that Spark writes the rows as they are sorted and does not sort again by folder alone.
+    folder = F.coalesce(F.concat_ws("_", name, F.md5(F.col("customer").cast("binary"))), F.lit(""))
+    rows = sales.where(F.col("customer") != "").withColumn("statement", folder)
+    by_date = Window.partitionBy("statement").orderBy("sale_date", "sale_index")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = rows.select(
+        "statement",
+        "customer",
+        F.row_number().over(by_date).cast("bigint").alias("line_no"),
+        "sale_index",
+        "sale_date",
+        "style",
+        "pcs",
+        "gross_amt",
+        F.sum("gross_amt").over(so_far).cast("decimal(28,2)").alias("running_gross"),
+    )
+    csv_export(lines, path, partition_by=["statement"])
+
+
+def customer_statement_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All customers' statements as exported to CSV, read back with their declared types."""
+    path = scratch_path(spark, "customer_statements")
+    export_statements(typed_sales(spark, tables_dir), path)
+    written = spark.read.schema(STATEMENT_SCHEMA + ", statement string").options(**read_options(multi_line=True)).csv(path)
+    return written.drop("statement")

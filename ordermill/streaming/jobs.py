@@ -44,7 +44,8 @@ def file_stream(
     return reader.load(folder)
 
 
-def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
+def start(writer, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that stops when it has caught up, or polls every ``interval``."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -65,7 +66,7 @@ def start_item_load(
     """
     rows = file_stream(spark, source, SCHEMAS["order_items"], files_per_batch=files_per_batch)
     writer = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), available_now, interval)
+    return start(writer.outputMode("append"), available_now, interval)
 
 
 def start_change_dedupe(
@@ -85,7 +86,7 @@ def start_change_dedupe(
     """
     changes = file_stream(spark, source, SCHEMAS["order_changes"], files_per_batch=files_per_batch).dropDuplicates(["change_id"])
     writer = changes.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), available_now, interval)
+    return start(writer.outputMode("append"), available_now, interval)
 
 
 def _append_batch(target: WarehouseTable, key: str | list[str]):
@@ -112,7 +113,7 @@ def start_daily_order_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batch(target, "order_day"))
     )
-    return _start(writer, available_now, interval)
+    return start(writer, available_now, interval)
 
 
 def month_start(ts) -> F.Column:
@@ -143,7 +144,7 @@ def start_monthly_tag_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batch(target, ["month_start", "tag"]))
     )
-    return _start(writer, available_now, interval)
+    return start(writer, available_now, interval)
 
 
 def start_hourly_revenue(
@@ -190,7 +191,7 @@ def start_hourly_revenue(
         )
     )
     writer = hourly.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), available_now, interval)
+    return start(writer.outputMode("append"), available_now, interval)
 
 
 def lines_dated_ahead(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -230,7 +231,7 @@ def start_sale_report_ingest(
             parsed.unpersist()
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(writer, available_now, interval)
+    return start(writer, available_now, interval)
 
 
 def start_order_changes_upsert(
@@ -266,7 +267,7 @@ def start_order_changes_upsert(
         append_changes(apply_summary(starting, batch), target, "order_id", batch_id, deletes=touched)
 
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(writer, available_now, interval)
+    return start(writer, available_now, interval)
 
 
 __all__ = [
