@@ -28,6 +28,9 @@ SYMBOLS = "#*$%&|<>"
 CONCENTRATED = 0.75
 #: Spread that each transformed statistic has at least, so that one which hardly varies does not decide alone.
 LEAST_SPREAD = (0.5, 0.1, 0.5, 0.3, 0.5, 0.5)
+#: Name of the group of all rows; others are JSON objects.
+ALL = "all"
+BROADCAST_GROUPS = 20_000
 STATISTICS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, vector array<double>"
 
 
@@ -121,39 +124,36 @@ def outlier_distances(rows: DataFrame, vector: str, groups: list[str], usable: s
     """``rows`` with ``distance``: squared Mahalanobis distance from the middle of the row's group.
 
     Distances are scaled so that their median in a group is that of a
-    chi-square distribution.  Rows where the boolean column ``usable`` is false
-    shape no estimate and get no distance.  A group with fewer than
-    ``least_rows`` usable rows is judged with the other small groups of its first
-    group column; if these are too few as well, their distance is null.  Null is
-    a group value like any other.
+    chi-square distribution.  Rows where the boolean column ``usable`` is not
+    true shape no estimate and get no distance.  A row whose group has fewer than
+    ``least_rows`` usable rows is judged by the estimate for all rows together.
+    Null is a group value like any other.
     """
     p = len(LEAST_SPREAD)
-    names = [f"_g{i}" for i in range(len(groups))]
-    rows = rows.withColumns({n: F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")) for n, g in zip(names, groups)})
-    sizes = rows.where(usable).groupBy(names).count()
-    rows = rows.join(sizes, names, "left")
-    small = F.coalesce("count", F.lit(0)) < least_rows
-    rows = cut_lineage(rows.withColumn("_group", F.when(small, F.concat(F.lit("few "), names[0])).otherwise(F.concat_ws(" ", *names))).drop("count", *names))
-
-    used = rows.where(usable).select("_group", F.col(vector).alias("x"))
-    middle = used.groupBy("_group").agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(p)), F.count(F.lit(1)).alias("n"))
-    start = np.diag(1 / np.square(LEAST_SPREAD)).reshape(-1).tolist()
-    middle = middle.where(F.col("n") >= least_rows).select("_group", F.array(*(f"m{i}" for i in range(p))).alias("mean"), F.array(*map(F.lit, start)).alias("inverse"))
+    row = F.struct("*").alias("row")
+    rows = rows.select(row, F.col(vector).alias("x"), F.coalesce(usable, F.lit(False)).alias("used"), F.to_json(F.struct(*groups)).alias("own"))
+    rows = cut_lineage(rows)
+    large = cut_lineage(rows.where("used").groupBy("own").count().where(F.col("count") >= least_rows).select("own", F.col("own").alias("group")))
+    # Estimates of a few hundred bytes each: sent to all tasks while they are few, else joined by a shuffle.
+    near = F.broadcast if large.count() <= BROADCAST_GROUPS else lambda df: df
+    rows = rows.join(near(large), "own", "left").withColumn("group", F.coalesce("group", F.lit(ALL))).drop("own")
+
+    used = rows.where("used").select("x", F.explode(F.array_distinct(F.array("group", F.lit(ALL)))).alias("group"))
+    middle = used.groupBy("group").agg(F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(p))).alias("mean"))
+    start = F.array(*map(F.lit, np.diag(1 / np.square(LEAST_SPREAD)).reshape(-1).tolist()))
+    middle = cut_lineage(middle.withColumn("inverse", start))
     distance, inverse = F.arrow_udf(_distance, "double"), F.arrow_udf(_inverse, "array<double>")
     for _ in range(steps):
-        placed = used.join(middle, "_group").select("_group", "x", distance("x", "mean", "inverse").alias("d"))
-        placed = cut_lineage(placed)
-        bound = placed.groupBy("_group").agg(F.percentile_approx("d", CONCENTRATED, 1000).alias("bound"))
-        near = placed.join(bound, "_group").where("d <= bound")
-        sums = near.groupBy("_group").agg(
+        placed = cut_lineage(used.join(near(middle), "group").select("group", "x", distance("x", "mean", "inverse").alias("d")))
+        bound = placed.groupBy("group").agg(F.percentile_approx("d", CONCENTRATED, 1000).alias("bound"))
+        sums = placed.join(near(bound), "group").where("d <= bound").groupBy("group").agg(
             F.array(*(F.avg(F.col("x")[i]) for i in range(p))).alias("mean"),
             F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i in range(p) for j in range(p))).alias("products"),
         )
-        middle = cut_lineage(sums.select("_group", "mean", inverse("mean", "products").alias("inverse")))
-    placed = used.join(middle, "_group").select("_group", distance("x", "mean", "inverse").alias("d"))
-    scale = placed.groupBy("_group").agg((F.lit(chi_square_quantile(0, p)) / F.greatest(F.percentile_approx("d", 0.5, 1000), F.lit(1e-9))).alias("scale"))
-    scale = scale.withColumn("scale", F.least("scale", F.lit(1.0)))
-    judged = rows.join(middle.join(scale, "_group"), "_group", "left")
-    return judged.withColumn(
-        "distance", F.when(F.col(usable) & F.col("mean").isNotNull(), distance(vector, F.coalesce("mean", vector), F.coalesce("inverse", F.array(*map(F.lit, start)))) * F.col("scale"))
-    ).drop("_group", "mean", "inverse", "scale")
+        middle = cut_lineage(sums.select("group", "mean", inverse("mean", "products").alias("inverse")))
+    placed = used.join(near(middle), "group").select("group", distance("x", "mean", "inverse").alias("d"))
+    median = F.greatest(F.percentile_approx("d", 0.5, 1000), F.lit(1e-9))
+    scale = placed.groupBy("group").agg(F.least(F.lit(chi_square_quantile(0, p)) / median, F.lit(1.0)).alias("scale"))
+    judged = rows.join(near(cut_lineage(middle.join(scale, "group"))), "group", "left")
+    found = distance("x", F.coalesce("mean", "x"), F.coalesce("inverse", start)) * F.col("scale")
+    return judged.select("row.*", F.when(F.col("used"), found).alias("distance"))
