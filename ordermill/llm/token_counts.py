@@ -19,6 +19,7 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import normalizers
 
 from ordermill.llm.tables import text_function
 
@@ -36,6 +37,13 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def newer_lower_case() -> dict[str, str]:
+    """Capitals that the tokenizer's library puts in lower case in another way than this Python, by its newer Unicode data."""
+    chars = [chr(c) for c in range(128, 0x20000) if not 0xD800 <= c < 0xE000 and c != ord("Σ")]
+    lower = normalizers.Lowercase().normalize_str("\n".join(chars)).split("\n")
+    return {c: low for c, low in zip(chars, lower) if low != c.lower()}
+
+
 @dataclass
 class Merges:
     """What counting needs of a tokenizer file."""
@@ -47,6 +55,7 @@ class Merges:
     special: list[str]
     compose: bool
     lower: bool
+    newer: dict[str, str]
 
     @staticmethod
     def read(path: str) -> Merges:
@@ -73,6 +82,7 @@ class Merges:
             special=[t["content"] for t in spec["added_tokens"]],
             compose=any(c["type"] == "NFC" for c in cleaning),
             lower=any(c["type"] == "Lowercase" for c in cleaning),
+            newer=newer_lower_case(),
         )
 
     @cached_property
@@ -117,6 +127,7 @@ class TokenCounter(dict):
         self.merges = merges
         self.words = regex.compile(merges.pattern).findall
         self.special = regex.compile("|".join(map(regex.escape, sorted(merges.special, key=len, reverse=True)))) if merges.special else None
+        self.newer = regex.compile(f"[{''.join(merges.newer)}]") if merges.newer else None
 
     def __missing__(self, word: str) -> int:
         m, data = self.merges, word.encode()
@@ -138,6 +149,8 @@ class TokenCounter(dict):
         if self.merges.compose and not text.isascii():
             text = unicodedata.normalize("NFC", text)
         if self.merges.lower:
+            if self.newer and not text.isascii():
+                text = self.newer.sub(lambda found: self.merges.newer[found[0]], text)
             text = text.replace("Σ", "σ").lower()  # each character by itself, so no final sigma
         return sum(map(self.__getitem__, self.words(text)))
 
