@@ -14,7 +14,7 @@ from ordermill.llm.language_model import backoff_scores
 from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.personal_data import KINDS, count_of, personal_data_spans, spans_text
 from ordermill.llm.quality import chi_square_quantile, outlier_distances, text_statistics
-from ordermill.llm.segmentation import sampled_pieces
+from ordermill.llm.segmentation import decoded_text, sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.simhash import close_document_groups
 from ordermill.llm.tables import read_table
@@ -122,10 +122,12 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of each document, with their chance to be sampled."""
+    """Two distinct sampled segmentations of each document, with their chance to be sampled, and whether the first decodes to the text."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return documents.select("doc_id", sampled_pieces(spark, F.col("text"), F.col("doc_id"), model).alias("samples"))
+    cut = documents.select("doc_id", "text", sampled_pieces(spark, F.col("text"), F.col("doc_id"), model).alias("samples"))
+    back = F.coalesce(decoded_text(spark, F.get("samples.ids", F.lit(0)), model), F.lit(""))
+    return cut.select("doc_id", "samples", (back == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

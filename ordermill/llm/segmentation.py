@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -325,3 +326,29 @@ def _sample_arrays(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int) -
 def decoded(pieces: Pieces, ids: list[int]) -> str:
     """The text that was cut into these pieces."""
     return b"".join(map(pieces.texts.__getitem__, ids))[1:].decode()
+
+
+def decoded_text(spark: SparkSession, ids: Column, model_path: str) -> Column:
+    """The text that was cut into the pieces ``ids``: empty for no pieces, null for null."""
+    shared = spark.sparkContext.broadcast(Pieces.read(model_path).texts)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = pa.array(shared.value, pa.binary())
+        for batch in batches:
+            yield _joined_texts(batch, texts)
+
+    return F.arrow_udf(run, "string")(ids)
+
+
+def _joined_texts(batch: pa.ListArray, texts: pa.BinaryArray) -> pa.Array:
+    """The texts of each list of numbers in one piece, without the space that stands before every text."""
+    found = texts.take(batch.flatten())
+    ends = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1, found.offset * 4)
+    counts = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
+    offsets = ends[np.concatenate(([0], np.cumsum(counts)))]
+    data = np.frombuffer(found.buffers()[2] or b"", np.uint8)[: ends[-1]]
+    filled = counts > 0
+    data = np.delete(data, np.concatenate((np.arange(ends[0]), offsets[:-1][filled])))
+    offsets = offsets - ends[0] - np.concatenate(([0], np.cumsum(filled)))
+    whole = pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+    return pc.if_else(batch.is_valid(), whole, None)

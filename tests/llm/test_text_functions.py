@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.personal_data import Disclosure, personal_data_spans, spans_text
-from ordermill.llm.segmentation import Pieces, decoded, sampled_pieces
+from ordermill.llm.segmentation import Pieces, decoded, decoded_text, sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.token_counts import token_count
 from ordermill.llm.toxicity import toxicity, train_toxicity
@@ -24,7 +24,7 @@ def frame(spark, texts):
 
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*odd_texts(), "it's WE'LL 12 <|endoftext|>x", "ΟΔΟΣ é", *(t for _, t in documents_with_copies())]
+    texts = [*odd_texts(), "it's WE'LL 12 <|endoftext|>x", "ΟΔΟΣ é", "\ua7cb a\ua7dcb", *(t for _, t in documents_with_copies())]
     library = Tokenizer.from_file(path)
     want = [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
     df = frame(spark, texts)
@@ -41,6 +41,17 @@ def test_sampled_pieces_are_distinct_and_decode_to_the_text(spark):
         assert bool(r.s) == bool(r.text)
 
 
+def test_whole_columns_decode_to_their_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [*odd_texts(), " a  b\n", "ж日" * 30_000]
+    samples = sampled_pieces(spark, F.col("text"), F.col("doc_id"), path)
+    cut = frame(spark, texts).select("text", F.get(samples, F.lit(0))["ids"].alias("ids"))
+    found = cut.select("text", decoded_text(spark, F.col("ids"), path).alias("back")).collect()
+    assert [r.back for r in found] == [r.text or None for r in found]
+    empty = spark.createDataFrame([([],), (None,)], "ids array<int>").select(decoded_text(spark, F.col("ids"), path)).collect()
+    assert [r[0] for r in empty] == ["", None]
+
+
 def test_runs_of_spaces_can_be_cut_as_the_library_does(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
