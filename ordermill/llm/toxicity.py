@@ -80,8 +80,8 @@ def _strings(word: bytes) -> list[bytes]:
     return [word[i : i + STRING_BYTES] for i in range(len(word) - STRING_BYTES + 1)]
 
 
-def _typical_strings(toxic: list[str], ordinary: list[str]) -> bytes:
-    """Parts of words made of strings that many toxic and few ordinary texts have, the most frequent part last."""
+def _typical_strings(toxic: list[str], ordinary: list[str], most: int) -> bytes:
+    """Parts of words made of strings that many toxic and few ordinary texts have, the most frequent part last; ``most`` parts at most."""
     words = [{b" " + w for w in t.encode().lower().split()} for t in toxic]
     there = Counter(s for text in words for s in {s for w in text for s in _strings(w)})
     wanted = {s for s, n in there.items() if n >= max(3, LEAST_TEXTS * len(toxic))}
@@ -98,22 +98,26 @@ def _typical_strings(toxic: list[str], ordinary: list[str]) -> bytes:
                         start = i
                     end = i + STRING_BYTES
             parts.update([w[start:end]] if end > 0 else [])
-    found = [p for p, n in parts.most_common(60) if n >= max(3, LEAST_TEXTS * len(toxic) / 2)]
+    found = [p for p, n in parts.most_common(most) if n >= max(3, LEAST_TEXTS * len(toxic) / 2)]
     return b"".join(reversed(found))
 
 
-def fit(toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordinary_weight: float = 1.0) -> CompressionClassifier:
+def fit(
+    toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordinary_weight: float = 1.0, parts: int = 60, sample: int = 60_000
+) -> CompressionClassifier:
     """Make dictionaries from the first half of each list and calibrate on the second.
 
-    The weights say how many documents each text stands for.
+    The weights say how many documents each text stands for.  The toxic
+    dictionary holds up to ``parts`` parts of words that are typical of toxic
+    texts; the ordinary one is trained on a sample of up to ``sample`` windows.
     """
     half_t, half_o = (len(toxic) + 1) // 2, (len(ordinary) + 1) // 2
-    samples = [w for t in ordinary[:half_o] for w in windows(t)][:60_000]
+    samples = [w for t in ordinary[:half_o] for w in windows(t)][:sample]
     try:
         common = zstandard.train_dictionary(2 * DICTIONARY_BYTES, samples, k=32, d=8).as_bytes()[-DICTIONARY_BYTES:]
     except zstandard.ZstdError:  # too little text to train on
         common = b" ".join(samples)[-DICTIONARY_BYTES:]
-    model = CompressionClassifier(_typical_strings(toxic[:half_t], ordinary[:half_o]) + b" " + common, b" " + common)
+    model = CompressionClassifier(_typical_strings(toxic[:half_t], ordinary[:half_o], parts) + b" " + common, b" " + common)
     held = [*toxic[half_t:], *ordinary[half_o:]] or [""]
     x = np.stack([model.features(t) for t in held])
     y = np.arange(len(held)) < len(toxic) - half_t
