@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import tables_dir
+from ordermill.plans.load_jobs import load_items_with_quarantine
 from ordermill.sinks.csv import csv_export, export_manifest
 from ordermill.sinks.jdbc import jdbc_append, jdbc_overwrite
 from ordermill.sinks.loads import load_staged_csv
@@ -167,3 +168,20 @@ def test_change_table_keeps_the_latest_row_per_key(spark):
     with pytest.raises(ValueError):
         compact_changes(spark, target, "k", compact)
 
+
+def test_quarantine_load_computes_each_item_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    orders = spark.createDataFrame([(1,), (2,)], "order_id bigint")
+    rows = spark.createDataFrame([(1, 1), (2, None), (3, 9), (4, 2), (4, 2)], "order_item_id bigint, order_item_order_id bigint")
+    items = rows.withColumn("order_item_product_id", counted("order_item_id"))
+    target, quarantine = (WarehouseTable(path=fresh(name)) for name in ("valid", "quarantine"))
+    valid = load_items_with_quarantine(spark, orders, items, target, quarantine)
+    assert sorted(r.order_item_id for r in valid.collect()) == [1, 4, 4]
+    assert sorted((r.order_item_id, r.reason) for r in read(spark, quarantine).collect()) == [(2, "null_order_id"), (3, "unknown_order_id")]
+    assert seen.value == 5
