@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import find_passages
 from ordermill.llm.near_duplicates import near_duplicate_groups
-from ordermill.llm.personal_data import generalised, personal_data_spans
+from ordermill.llm.personal_data import generalised, personal_data_spans, sent_if_small
 from ordermill.llm.segmentation import sampled_pieces
 from ordermill.llm.tables import read_table
 from ordermill.llm.toxicity import toxicity, train_toxicity
@@ -58,7 +58,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
     kept = groups.groupBy("component").agg(least.alias("least")).select("least.id")
     copies = _stored(groups.join(kept, "id", "left_anti").select(F.col("id").alias(row)), "copies")
-    return rows.join(copies, row, "left_anti").select(docs.columns)
+    return rows.join(sent_if_small(copies, F.lit(8)), row, "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +68,16 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def generalise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by their kind and remove words that reveal them; ``n_chars`` follows the new text."""
+    """Replace personal data by their kind and remove words that reveal them; ``n_chars`` follows the new text.
+
+    Few texts have any, so their places go to the texts where that is possible, and not all texts to them.
+    """
     row, spans = _free(docs, "row"), _free(docs, "spans")
     rows = _numbered(docs, row)
     found = personal_data_spans(rows.select(row, "text"), row).where(F.size("spans") > 0)
-    joined = rows.join(_stored(found.select(F.col("id").alias(row), F.col("spans").alias(spans)), "spans"), row, "left")
+    places = F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))
+    places = _stored(found.select(F.col("id").alias(row), places.alias(spans)), "spans")
+    joined = rows.join(sent_if_small(places, 64 * F.size(spans)), row, "left")
     changed = F.col(spans).isNotNull()
     text = F.when(changed, generalised(F.col("text"), F.col(spans))).otherwise(F.col("text"))
     joined = joined.withColumn("text", text).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))

@@ -118,10 +118,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 SENT_BYTES = 32_000_000
 
 
-def _sent_if_small(table: DataFrame, text: str) -> DataFrame:
-    """A stored table of one string and little else in each row, sent whole to the other side of a join if it is small."""
-    size = table.agg(F.sum(F.octet_length(text) + 32)).first()[0] or 0
-    return F.broadcast(table) if size <= SENT_BYTES else table
+def sent_if_small(table: DataFrame, size: Column) -> DataFrame:
+    """A stored table whose rows take ``size`` bytes and little else, sent whole to the other side of a join if it is small."""
+    total = table.agg(F.sum(size + 32)).first()[0] or 0
+    return F.broadcast(table) if total <= SENT_BYTES else table
 
 
 def _revealing_words(found: DataFrame, documents_of: DataFrame, total: int, limits: Disclosure) -> DataFrame:
@@ -168,11 +168,11 @@ def personal_data_spans(documents: DataFrame, id_col: str = "doc_id", text_col:
     having = texts.select("copy", F.explode(_words(F.col("text"))).alias("word"))
     documents_of = having.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     revealing = _revealing_words(found.where(F.size("entities") > 0), documents_of, max(1, found.count()), disclosure)
-    marked = having.join(_sent_if_small(_stored(revealing, "revealing"), "word"), "word").groupBy("copy")
+    marked = having.join(sent_if_small(_stored(revealing, "revealing"), F.octet_length("word")), "word").groupBy("copy")
     marked = _stored(marked.agg(F.concat_ws("|", F.sort_array(F.collect_set("word"))).alias("words")), "terms")
 
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
-    terms = texts.join(_sent_if_small(marked, "words"), "copy").select("copy", _matches(F.col("text"), pattern, len(KINDS), "term").alias("terms")).dropDuplicates(["copy"])
+    terms = texts.join(sent_if_small(marked, F.octet_length("words")), "copy").select("copy", _matches(F.col("text"), pattern, len(KINDS), "term").alias("terms")).dropDuplicates(["copy"])
     both = found.select("id", "copy", "entities").join(terms, "copy", "left")
 
     def apart(term: Column) -> Column:

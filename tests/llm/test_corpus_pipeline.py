@@ -29,6 +29,19 @@ def test_personal_data_go_from_each_row_when_ids_are_null_or_repeated(spark):
     assert sorted((r.doc_id or 0, r.text, r.n_chars) for r in found) == sorted(want)
 
 
+def test_few_personal_data_do_not_move_all_texts(spark, capsys):
+    """The texts stay where they are even if Spark itself would send no table to them."""
+    docs = spark.createDataFrame([(1, "write a@b.co", 12), (2, "plain", 5)], COLUMNS)  # made up for the test
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        generalise_personal_data(spark, docs, "").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def tables(spark, folder):
     """Made-up documents, labels and a benchmark, with columns named like those that the stages use."""
     passage = " ".join(made_up_words(50, 12))
