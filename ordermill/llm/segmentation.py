@@ -33,8 +33,8 @@ from ordermill.llm.text_arrays import BASE, BASE_INVERSE, BYTE_VALUE, power_tabl
 SPACE = "▁"
 #: Log-probability of each byte of a character that no piece has.
 BYTE_COST = -12.0
-#: Bits of a hash that are looked at first.
-MAYBE_MASK = np.uint64(2**20 - 1)
+#: The 20 bits of a hash that are looked at first are left after this shift.
+FIRST_BITS = np.uint64(44)
 #: Text that is searched at a time; words that repeat in it are built once.
 BATCH_BYTES = 300_000
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
@@ -61,29 +61,49 @@ class Pieces:
         return Pieces(texts, usable, first)
 
     @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Lengths that pieces have; sorted hashes of the pieces, with their ids and log-probabilities.
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the pieces, with their ids and log-probabilities.
 
         The order of a byte-pair vocabulary is by frequency, which is taken to fall with the rank (Zipf's law).
+        The hashes end with one above all others.
         """
         ids = np.array(self.usable)
-        keys = np.array([_hash_of(self.texts[i]) for i in self.usable], dtype=np.uint64)
+        sizes = np.array([len(self.texts[i]) for i in self.usable])
+        keys = _hashes(*self._joined, np.cumsum(sizes) - sizes, sizes)
         cost = -np.log(np.arange(len(ids)) + 2.7)
         cost -= np.log(np.exp(cost).sum())
         order = np.argsort(keys)
-        return np.unique([len(self.texts[i]) for i in self.usable]), keys[order], ids[order], cost[order]
+        return np.append(keys[order], np.uint64(2**64 - 1)), ids[order], cost[order]
 
     @cached_property
-    def maybe(self) -> np.ndarray:
-        """Whether any piece has a hash with these low bits; most strings are ruled out by it."""
-        out = np.zeros(int(MAYBE_MASK) + 1, dtype=bool)
-        out[self.table[1] & MAYBE_MASK] = True
+    def place(self) -> np.ndarray:
+        """For each value of the first bits of a hash, the first key in the table that has it or a higher one."""
+        values = np.arange(2**20, dtype=np.uint64) << FIRST_BITS
+        return np.searchsorted(self.table[0][:-1], values).astype(np.int32)
+
+    @cached_property
+    def begins(self) -> np.ndarray:
+        """For each value of the first bits of a hash, whether a piece begins with a string that has it."""
+        sizes = np.array([len(self.texts[i]) for i in self.usable])
+        starts = np.cumsum(sizes) - sizes
+        out = np.zeros(2**20, dtype=bool)
+        for length in range(1, self.longest + 1):
+            out[_hashes(*self._joined, starts[sizes >= length], length) >> FIRST_BITS] = True
         return out
 
+    @cached_property
+    def longest(self) -> int:
+        return max(len(self.texts[i]) for i in self.usable)
 
-def _hash_of(data: bytes) -> np.uint64:
-    values = BYTE_VALUE[np.frombuffer(data, np.uint8)] * power_table(BASE, len(data))
-    return mixed(np.array([values.sum(dtype=np.uint64)]))[0]
+    @cached_property
+    def _joined(self) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join(self.texts[i] for i in self.usable), np.uint8)
+        return _prefix_sums(data), power_table(BASE_INVERSE, len(data) + 1)
+
+
+def _hashes(sums: np.ndarray, inverse: np.ndarray, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    """Hashes of the strings of this length that start at ``at`` in the data with these prefix sums."""
+    return (sums[at + length] - sums[at]) * inverse[at]
 
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -92,6 +112,11 @@ def _prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``starts[i]``, ``starts[i] + 1``, ... for each ``i``, ``counts[i]`` of them, one after another."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 class Lattice:
     """Pieces that fit at each byte of ``data``, which consists of words one after another.
 
@@ -102,47 +127,58 @@ class Lattice:
 
     def __init__(self, data: np.ndarray, end: np.ndarray, pieces: Pieces):
         n = len(data)
-        lengths, keys, ids, costs = pieces.table
+        keys, ids, costs = pieces.table
         sums, inverse = _prefix_sums(data), power_table(BASE_INVERSE, n + 1)
         left = end - np.arange(n)
         lead = (data & 0xC0) != 0x80
-        maybe = pieces.maybe
-        starts, stops, which, cost = [], [], [], []
+        found = []
         at, known = np.flatnonzero(lead), np.zeros(n, dtype=bool)
         char = np.ones(n, dtype=np.int64)
         char[data >= 0xC0], char[data >= 0xE0], char[data >= 0xF0] = 2, 3, 4
-        for length in lengths.tolist():
+        for length in range(1, pieces.longest + 1):
             at = at[left[at] >= length]
-            h = mixed((sums[at + length] - sums[at]) * inverse[at])
-            likely = np.flatnonzero(maybe[h & MAYBE_MASK])
-            place = np.minimum(np.searchsorted(keys, h[likely]), len(keys) - 1)
-            hit = keys[place] == h[likely]
-            found, place = at[likely[hit]], place[hit]
-            known[found[char[found] == length]] = True
-            starts.append(found), stops.append(found + length), which.append(ids[place]), cost.append(costs[place])
+            h = _hashes(sums, inverse, at, length)
+            going = np.flatnonzero(pieces.begins[h >> FIRST_BITS])  # no longer piece can start elsewhere
+            at, h = at[going], h[going]
+            place = pieces.place[h >> FIRST_BITS]
+            low = np.flatnonzero(keys[place] < h)
+            while len(low):
+                place[low] += 1
+                low = low[keys[place[low]] < h[low]]
+            hit = np.flatnonzero(keys[place] == h)
+            start, place = at[hit], place[hit]
+            known[start[char[start] == length]] = True
+            found.append((start, start + length, ids[place], costs[place]))
         other = np.flatnonzero(lead & ~known)  # characters without a piece are spelled out in bytes
-        starts.append(other), stops.append(np.minimum(other + char[other], end[other])), which.append(np.full(len(other), -1)), cost.append(BYTE_COST * char[other])
-        start, self.stop, self.piece, cost = (np.concatenate(x[::-1]) for x in (starts, stops, which, cost))
-        order = np.argsort(start, kind="stable")  # long pieces first: they are the likely ones
-        start, self.stop, self.piece, cost = start[order], self.stop[order], self.piece[order], cost[order]
-        self.first = np.searchsorted(start, np.arange(n + 1))
+        found.append((other, np.minimum(other + char[other], end[other]), np.full(len(other), -1), BYTE_COST * char[other]))
+        counts = np.bincount(np.concatenate([f[0] for f in found]), minlength=n)
+        self.first = np.concatenate(([0], np.cumsum(counts)))
+        self.start = np.repeat(np.arange(n), counts)
+        self.stop, self.piece, cost = (np.empty(len(self.start), dtype=kind) for kind in (np.int64, np.int64, np.float64))
+        free = self.first[:-1].copy()
+        for start, stop, piece, value in reversed(found):  # long pieces first: they are the likely ones
+            place = free[start]
+            self.stop[place], self.piece[place], cost[place] = stop, piece, value
+            free[start] = place + 1
         self.end = end
 
         # From the ends of the words backwards: the total probability of all ways to cut the rest.
         rest = np.zeros(n + 1)
-        by_left = np.argsort(left[start], kind="stable")
-        levels = np.searchsorted(left[start][by_left], np.arange(1, (left.max() if n else 0) + 2))
-        to_end = self.stop == end[start]
-        for low, high in zip(levels[:-1], levels[1:]):
-            if low < high:
-                e = by_left[low:high]
-                value = cost[e] + np.where(to_end[e], 0.0, rest[np.minimum(self.stop[e], n)])
-                new = np.flatnonzero(np.concatenate(([True], np.diff(start[e]) != 0)))
-                rest[start[e][new]] = np.logaddexp.reduceat(value, new)
-        self.log_p = np.minimum(0.0, cost + np.where(to_end, 0.0, rest[np.minimum(self.stop, n)]) - rest[start])
+        after = np.where(self.stop == np.repeat(end, counts), n, self.stop)  # nothing is left after a word
+        nodes = np.flatnonzero(lead)
+        far = left[nodes].astype(np.min_scalar_type(int(left.max()) if n else 0))
+        order = np.argsort(far, kind="stable")
+        nodes, levels = nodes[order], np.flatnonzero(np.diff(far[order], prepend=0, append=0))
+        edges = _ranges(self.first[nodes], counts[nodes])
+        then, value = after[edges], cost[edges]
+        bounds = np.concatenate(([0], np.cumsum(counts[nodes])))
+        for low, high in zip(levels[:-1].tolist(), levels[1:].tolist()):
+            part = slice(bounds[low], bounds[high])
+            rest[nodes[low:high]] = np.logaddexp.reduceat(value[part] + rest[then[part]], bounds[low:high] - bounds[low])
+        self.log_p = np.minimum(0.0, cost + rest[after] - np.repeat(rest[:-1], counts))
         share = np.cumsum(np.exp(self.log_p))
         before = np.concatenate(([0.0], share))[self.first[:-1]]
-        self.reach = start + np.minimum(1.0, share - before[start])
+        self.reach = self.start + np.minimum(1.0, share - np.repeat(before, counts))
         self.reach[self.first[1:][lead] - 1] = np.flatnonzero(lead) + 1.0
 
     def walk(self, at: np.ndarray, until: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,27 +219,13 @@ class _Search:
     def __init__(self, seed: int):
         self.seed, self.paths, self.sets = np.uint64(seed), [], []
 
-    def add(self, lattice: Lattice, edges: np.ndarray, fresh: int, value: float, most: int) -> None:
-        """Keep a path whose edges from ``fresh`` on are new, and the ``most`` best sets that leave it there."""
-        log_p = lattice.log_p[edges]
-        before = np.cumsum(log_p) - log_p
-        self.paths.append((edges, float(log_p.sum())))
-        with np.errstate(divide="ignore"):
-            beside = before[fresh:] + np.log(-np.expm1(log_p[fresh:]))
-        places = np.arange(fresh, len(edges), dtype=np.uint64)
-        noisy = _below(beside, value, _uniform(self.seed + places + np.uint64((len(self.paths) << 40) + (1 << 39))))
-        best = np.argpartition(-noisy, most)[:most] if len(noisy) > most else np.arange(len(noisy))
-        for k in best.tolist():
-            if noisy[k] > -np.inf:
-                heapq.heappush(self.sets, (-noisy[k], len(self.paths) - 1, fresh + k, (int(edges[fresh + k]),)))
-
     def branch(self, lattice: Lattice) -> tuple[np.ndarray, float] | None:
         """Take the best set: the edges up to and with the one that leaves the old path, and the value."""
         if not self.sets:
             return None
         minus, number, place, taken = heapq.heappop(self.sets)
         edges = self.paths[number][0]
-        node = int(np.searchsorted(lattice.first, edges[place], "right")) - 1
+        node = lattice.start[edges[place]]
         options = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in taken]
         p = np.exp(lattice.log_p[options])
         mark = np.array([self.seed + np.uint64(len(self.paths) << 40) + np.uint64((place << 8) + len(taken))])
@@ -217,13 +239,38 @@ class _Search:
         return np.append(edges[:place], chosen), -minus
 
 
-def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def _add_paths(lattice: Lattice, searches: list[_Search], paths: list[np.ndarray], fresh: np.ndarray, values: np.ndarray, number: int, most: int) -> None:
+    """Keep path ``number`` of each search, whose edges from ``fresh`` on are new, and the ``most`` best sets that leave it there."""
+    edges = np.concatenate(paths)
+    ends = np.cumsum([len(p) for p in paths])
+    starts = np.concatenate(([0], ends[:-1]))
+    log_p = lattice.log_p[edges]
+    before = np.empty(len(edges))
+    for search, path, low, high in zip(searches, paths, starts.tolist(), ends.tolist()):
+        part = log_p[low:high]
+        part.cumsum(out=before[low:high])
+        search.paths.append((path, float(part.sum())))
+    news = ends - starts - fresh
+    bounds = np.concatenate(([0], np.cumsum(news)))
+    places = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - fresh, news)
+    new = places + np.repeat(starts, news)
+    with np.errstate(divide="ignore"):
+        beside = before[new] - log_p[new] + np.log(-np.expm1(log_p[new]))
+    marks = np.repeat(np.array([s.seed for s in searches]), news) + places.astype(np.uint64) + np.uint64(((number + 1) << 40) + (1 << 39))
+    minus = -_below(beside, np.repeat(values, news), _uniform(marks))
+    for search, path, first, low, high in zip(searches, paths, fresh.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        part = minus[low:high]
+        for k in part.argpartition(most)[:most].tolist() if high - low > most else range(high - low):
+            if part[k] < np.inf:
+                heapq.heappush(search.sets, (part[k], number, first + k, (int(path[first + k]),)))
+
+
+def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int) -> pa.Array:
     """For each text, up to ``k`` distinct samples: piece ids, log-probability and log of the chance to be included."""
     data, bounds = utf8(texts)
     full = np.flatnonzero(np.diff(bounds) > 0)
-    results: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in range(len(texts))]
     if not len(full):
-        return results
+        return _sample_arrays(np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0), np.zeros(len(texts), dtype=np.int64))
     # A space before each text, as the model has it; then every word starts with its spaces.
     data = np.insert(data, bounds[full], ord(" "))
     begins = bounds[full] + np.arange(len(full))
@@ -237,7 +284,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k:
     _, sample, word = np.unique(key, return_index=True, return_inverse=True)
     sizes = (end - start)[sample]
     offset = np.cumsum(sizes) - sizes
-    joined = data[np.arange(sizes.sum()) + np.repeat(start[sample] - offset, sizes)]
+    joined = data[_ranges(start[sample], sizes)]
     lattice = Lattice(joined, np.repeat(offset + sizes, sizes), pieces)
 
     first_word = np.append(np.searchsorted(start, begins), len(start))
@@ -245,49 +292,59 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k:
     places = np.arange(len(start)) - np.repeat(first_word[:-1], np.diff(first_word))
     word_seeds = np.repeat(seeds[full], np.diff(first_word)) + (places.astype(np.uint64) << np.uint64(24))
     edges, counts = lattice.walk(offset[word], (offset + sizes)[word], word_seeds)
-    ends = np.concatenate(([0], np.cumsum(counts)))[first_word]
-    for i, search in enumerate(searches):
-        root = float(-np.log(-np.log(_uniform(np.array([search.seed + np.uint64(7)]))[0])))
-        search.add(lattice, edges[ends[i] : ends[i + 1]], 0, root, k)
+    ends = np.concatenate(([0], np.cumsum(counts)))[first_word].tolist()
+    roots = -np.log(-np.log(_uniform(seeds[full] + np.uint64(7))))
+    paths = [edges[low:high] for low, high in zip(ends[:-1], ends[1:])]
+    _add_paths(lattice, searches, paths, np.zeros(len(full), dtype=np.int64), roots, 0, k)
     for number in range(1, k):
-        heads, at, until, marks, sizes_of = [], [], [], [], []
-        for i, search in enumerate(searches):
-            if found := search.branch(lattice):
-                head, value = found
-                stop = lattice.stop[head]
-                done = int((stop == lattice.end[np.maximum(0, stop - 1)]).sum())  # words that the head completes
-                later = np.arange(first_word[i] + done, first_word[i + 1])
-                begin, finish = offset[word[later]], (offset + sizes)[word[later]]
-                if len(later) and stop[-1] < lattice.end[stop[-1] - 1]:
-                    begin[0] = stop[-1]
-                heads.append((search, head, value))
-                at.append(begin), until.append(finish), sizes_of.append(len(later))
-                marks.append(search.seed + (np.arange(len(later), dtype=np.uint64) << np.uint64(24)) + np.uint64(number << 16))
-        if not heads:
+        branches = [(i, *found) for i, search in enumerate(searches) if (found := search.branch(lattice))]
+        if not branches:
             break
-        edges, counts = lattice.walk(np.concatenate(at), np.concatenate(until), np.concatenate(marks))
-        ends = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(sizes_of)))]
-        for (search, head, value), low, high in zip(heads, ends[:-1], ends[1:]):
-            search.add(lattice, np.concatenate((head, edges[low:high])), len(head), value, k - number)
-    for i, search in zip(full.tolist(), searches):
-        bound = -search.sets[0][0] if search.sets else -np.inf
-        for edges, log_p in search.paths:
-            included = 0.0 if bound == -np.inf else float(np.log(-np.expm1(-np.exp(min(log_p - bound, 700))))) if log_p - bound > -30 else log_p - bound
-            results[i].append((_ids(lattice, edges, joined, pieces), log_p, included))
-    return results
-
-
-def _ids(lattice: Lattice, edges: np.ndarray, data: np.ndarray, pieces: Pieces) -> np.ndarray:
+        who, heads, values = (list(x) for x in zip(*branches))
+        # Where each head ends: after so many words, or within the next one.
+        fresh = np.array([len(head) for head in heads])
+        stop = lattice.stop[np.concatenate(heads)]
+        done = np.add.reduceat(stop == lattice.end[stop - 1], np.cumsum(fresh) - fresh, dtype=np.int64)
+        stop = stop[np.cumsum(fresh) - 1]
+        who = np.array(who)
+        left = first_word[who + 1] - first_word[who] - done
+        later = word[_ranges(first_word[who] + done, left)]
+        begin, finish = offset[later], (offset + sizes)[later]
+        within = np.flatnonzero(stop < lattice.end[stop - 1])
+        begin[(np.cumsum(left) - left)[within]] = stop[within]
+        marks = np.repeat(seeds[full[who]], left) + (_ranges(np.zeros_like(left), left).astype(np.uint64) << np.uint64(24)) + np.uint64(number << 16)
+        edges, counts = lattice.walk(begin, finish, marks)
+        ends = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(left)))].tolist()
+        paths = [np.concatenate((head, edges[low:high])) for head, low, high in zip(heads, ends[:-1], ends[1:])]
+        _add_paths(lattice, [searches[i] for i in who.tolist()], paths, fresh, np.array(values), number, k - number)
+
+    each = [path for search in searches for path in search.paths]
+    found = np.zeros(len(texts), dtype=np.int64)
+    found[full] = [len(search.paths) for search in searches]
+    bounds = np.repeat([-search.sets[0][0] if search.sets else -np.inf for search in searches], found[full])
+    log_p = np.array([p for _, p in each])
+    over = log_p - bounds
+    included = np.where(over > -30, np.log(-np.expm1(-np.exp(np.clip(over, -30, 700)))), over)
+    ids, counts = _ids(lattice, np.concatenate([e for e, _ in each]), np.array([len(e) for e, _ in each]), joined, pieces)
+    return _sample_arrays(ids, counts, log_p, included, found)
+
+
+def _ids(lattice: Lattice, edges: np.ndarray, counts: np.ndarray, data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of paths one after another, with characters that no piece has as bytes, and their number in each path."""
     ids = lattice.piece[edges]
     spelled = np.flatnonzero(ids < 0)
-    if not len(spelled):
-        return ids
-    out, done = [], 0
-    for k in spelled.tolist():
-        node = int(np.searchsorted(lattice.first, edges[k], "right")) - 1
-        out += [ids[done:k], pieces.first_byte + data[node : lattice.stop[edges[k]]].astype(np.int64)]
-        done = k + 1
-    return np.concatenate([*out, ids[done:]])
+    start = lattice.start[edges[spelled]]
+    sizes = np.ones(len(ids), dtype=np.int64)
+    sizes[spelled] = lattice.stop[edges[spelled]] - start
+    ends = np.cumsum(sizes)
+    out = np.repeat(ids, sizes)
+    out[_ranges((ends - sizes)[spelled], sizes[spelled])] = pieces.first_byte + data[_ranges(start, sizes[spelled])].astype(np.int64)
+    return out, np.diff(ends[np.cumsum(counts) - 1], prepend=0)
+
+
+def _sample_arrays(ids: np.ndarray, counts: np.ndarray, log_p: np.ndarray, included: np.ndarray, found: np.ndarray) -> pa.Array:
+    columns = {"ids": lists(pa.array(ids.astype(np.int32)), counts), "log_probability": pa.array(log_p), "log_inclusion": pa.array(included)}
+    return lists(struct_array(**columns), found)
 
 
 def sampled_pieces(spark: SparkSession, text: Column, key: Column, model_path: str, k: int = 2, seed: int = 0) -> Column:
@@ -305,24 +362,12 @@ def sampled_pieces(spark: SparkSession, text: Column, key: Column, model_path: s
         for texts, seeds in batches:
             numbers = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
             for at, part in slices(texts, BATCH_BYTES):
-                yield _sample_arrays(part, numbers[at : at + len(part)], shared.value, k)
+                yield sample_segmentations(part, numbers[at : at + len(part)], shared.value, k)
         release_memory()
 
     return F.arrow_udf(run, SAMPLES)(text, F.xxhash64(F.lit(seed), key))
 
 
-def _sample_arrays(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int) -> pa.Array:
-    found = sample_segmentations(texts, seeds, pieces, k)
-    each = [s for samples in found for s in samples]
-    ids = np.concatenate([np.zeros(0, dtype=np.int64), *(s[0] for s in each)]).astype(np.int32)
-    columns = {
-        "ids": lists(pa.array(ids), np.array([len(s[0]) for s in each], dtype=np.int64)),
-        "log_probability": pa.array([s[1] for s in each], pa.float64()),
-        "log_inclusion": pa.array([s[2] for s in each], pa.float64()),
-    }
-    return lists(struct_array(**columns), np.array([len(samples) for samples in found], dtype=np.int64))
-
-
 def decoded(pieces: Pieces, ids: list[int]) -> str:
     """The text that was cut into these pieces."""
     return b"".join(map(pieces.texts.__getitem__, ids))[1:].decode()

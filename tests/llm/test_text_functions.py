@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.language_id import language, train_context_trees
 from ordermill.llm.personal_data import Disclosure, personal_data_spans, spans_text
-from ordermill.llm.segmentation import Pieces, decoded, decoded_text, sampled_pieces
+from ordermill.llm.segmentation import Lattice, Pieces, decoded, decoded_text, sampled_pieces
 from ordermill.llm.sharding import write_shuffled_shards
 from ordermill.llm.token_counts import token_count
 from ordermill.llm.toxicity import toxicity, train_toxicity
@@ -52,6 +53,16 @@ def test_whole_columns_decode_to_their_texts(spark):
     assert [r[0] for r in empty] == ["", None]
 
 
+def test_lattice_has_every_piece_that_fits():
+    pieces = Pieces.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = [w.encode() for w in (" internationalisation", " the", " " * 20, " é日本😀", " \n\tx", "ation")]
+    ends = np.cumsum([len(w) for w in words])
+    lattice = Lattice(np.frombuffer(b"".join(words), np.uint8), np.repeat(ends, [len(w) for w in words]), pieces)
+    found = {(start, piece) for start, piece in zip(lattice.start.tolist(), lattice.piece.tolist()) if piece >= 0}
+    want = {(end - len(w) + k, i) for w, end in zip(words, ends.tolist()) for k in range(len(w)) for i in pieces.usable if w.startswith(pieces.texts[i], k)}
+    assert found == want
+
+
 def test_runs_of_spaces_can_be_cut_as_the_library_does(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
