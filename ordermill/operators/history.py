order_status_backlog: follow orders by day, in one window per order

Symptom: The backlog query shuffled 446 MB for 0.02 GB of input and took 2,999 task seconds per GB of input.
Evidence: The plan had 21 exchanges and 4 sort-merge joins. Every change was followed to the microsecond with all columns of its order, and three window steps each shuffled all rows several times, though the report only counts statuses at the end of a day.
Fix: Changes are first reduced to one row per order and day, and only the status is followed. An order then has at most one row a day, so its window stays short however often it changes, and the three steps share one shuffle and one sort. The small result is stored instead of the state of every order.
Effect: at 1 GB of input CPU 737 -> 331 s, shuffle 4.75 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.16 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 369 -> 202 MB; at 6 GB of input CPU 2891 -> 768 s, shuffle 28.69 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 0.98 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 752 -> 315 s, shuffle 4.69 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.16 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -10,6 +10,7 @@ the order's state after each, without a sequential replay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,44 +23,53 @@ from ordermill.session import stored
 VALUES = ORDER_COLUMNS[1:]
 
 
-def _state(reset: Column, update: Column) -> Column:
+def _state(reset: Column, update: Column, values: Sequence[str]) -> Column:
     """The order's values after its last reset and update; null while there is no such order."""
     updated = update.isNotNull() & F.coalesce(update["k"] > reset["k"], F.lit(True))
     status = F.when(updated, update["order_status"]).otherwise(reset["order_status"])
-    values = F.struct(reset["order_date"].alias(VALUES[0]), reset["order_customer_id"].alias(VALUES[1]), status.alias(VALUES[2]))
-    return F.when(reset["op"] == F.lit("INSERT"), values)
+    state = F.struct(*[(status if c == "order_status" else reset[c]).alias(c) for c in values])
+    return F.when(reset["op"] == F.lit("INSERT"), state)
 
 
-def order_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def order_periods(orders: DataFrame, changes: DataFrame, values: Sequence[str] = VALUES, by_day: bool = False) -> DataFrame:
     """One row per longest period in which an order exists with the same values: the order, ``valid_from``, ``valid_to``.
 
     ``orders`` hold before any change.  ``valid_from`` is null for what held
     from the start, ``valid_to`` for what still holds; a period ends at the
     instant in ``valid_to``.  What changes several times at one instant has only
     the last of these states.
+
+    ``values`` are the columns to follow, the status among them.  With
+    ``by_day`` an instant is a calendar day: only what holds at the end of a day
+    counts, and the periods begin and end with dates.
     """
-    steps = summarise_changes(changes, by=("order_id", "changed_at"))
+    at = F.to_date("changed_at") if by_day else F.col("changed_at")
+    steps = summarise_changes(changes.withColumn("at", at), by=("order_id", "at"), values=values)
     types = steps.schema
     start = F.struct(
         F.lit(None).cast(types["last_reset"].dataType["k"].dataType).alias("k"),
         F.lit("INSERT").alias("op"),
-        *[F.col(c) for c in VALUES],
+        *[F.col(c) for c in values],
     )
     before = orders.select(
         "order_id",
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast(types["at"].dataType).alias("at"),
         start.alias("last_reset"),
         F.lit(None).cast(types["last_update"].dataType).alias("last_update"),
     )
-    day = F.coalesce(F.to_date("changed_at"), F.expr("DATE'0001-01-01'"))
-    carried = carried_forward(before.unionByName(steps), "order_id", ["changed_at"], ["last_reset", "last_update"], day)
-    states = carried.select("order_id", "changed_at", _state(F.col("last_reset"), F.col("last_update")).alias("state"))
-    states = previous_in_group(stored(states, "order_states"), "order_id", ["changed_at"], ["state"], day)
+    rows, bucket = before.unionByName(steps), F.coalesce(F.to_date("at"), F.expr("DATE'0001-01-01'"))
+    if by_day:
+        # One row a day at most, so an order is one bucket. Days of changes that name no order do not follow each other.
+        rows, bucket = rows.withColumn("bucket", F.when(F.col("order_id").isNull(), F.col("at"))), F.col("bucket")
+    how = {"group": "order_id", "order": ["at"], "bucket": bucket, "separate": by_day}
+    carried = carried_forward(rows, values=["last_reset", "last_update"], **how)
+    states = carried.withColumn("state", _state(F.col("last_reset"), F.col("last_update"), values)).drop("last_reset", "last_update")
+    if not by_day:
+        states = stored(states, "order_states")  # what follows reads them more than once
+    states = previous_in_group(states, carry=["state"], **how)
     turns = states.where(~F.col("state").eqNullSafe(F.col("prev_state"))).drop("prev_state")
-    periods = next_in_group(turns, "order_id", ["changed_at"], ["changed_at"], day).where(F.col("state").isNotNull())
-    return periods.select(
-        "order_id", "state.*", F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to")
-    )
+    periods = next_in_group(turns, carry=["at"], **how).where(F.col("state").isNotNull())
+    return periods.select("order_id", "state.*", F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to"))
 
 
 def daily_backlog(periods: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

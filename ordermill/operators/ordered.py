@@ -8,6 +8,11 @@ window per (group, bucket).  What crosses a bucket boundary is carried by a
 small per-bucket summary: one row per (group, bucket), computed with a
 partial aggregation, whose own window is bounded by the number of buckets of
 a group (days on the calendar, id blocks), not by the number of rows.
+
+Where nothing has to cross a boundary, ``separate`` leaves the summaries out.
+That suits groups whose rows are bounded (one per calendar day, say): a whole
+group is then one bucket.  If the bucket is a column of the table, operators in a
+row with the same group, bucket and order share one shuffle and one sort.
 """
 
 from __future__ import annotations
@@ -22,15 +27,19 @@ def previous_in_group(
     order: list[str],
     carry: list[str],
     bucket: Column | None = None,
+    separate: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the group.
 
     Rows are ordered by ``order`` within ``group`` (give a total order).
     ``bucket`` must be non-decreasing along that order; the default is the
     calendar day of the first ordering column.  The first row of a group
-    gets nulls.
+    gets nulls.  With ``separate`` each bucket is a group of its own.
     """
     bucket = F.to_date(F.col(order[0])) if bucket is None else bucket
+    if separate:
+        w = Window.partitionBy(group, bucket).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
     b = "__bucket"
     x = df.withColumn(b, bucket)
     local_w = Window.partitionBy(group, b).orderBy(*order)
@@ -50,11 +59,16 @@ def previous_in_group(
     return joined.withColumns(fixed).drop(b, "__rn", "__before")
 
 
-def next_in_group(df: DataFrame, group: str, order: list[str], carry: list[str], bucket: Column) -> DataFrame:
+def next_in_group(
+    df: DataFrame, group: str, order: list[str], carry: list[str], bucket: Column, separate: bool = False
+) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``carry``: its value on the following row of the group, null on the last.
 
-    ``bucket`` is as for :func:`previous_in_group`, and never null.
+    ``bucket`` and ``separate`` are as for :func:`previous_in_group`; ``bucket`` is only null if they are separate.
     """
+    if separate:
+        w = Window.partitionBy(group, bucket).orderBy(*order)
+        return df.select("*", *[F.lead(c).over(w).alias(f"next_{c}") for c in carry])
     b = "__bucket"
     x = df.withColumn(b, bucket)
     local_w = Window.partitionBy(group, b).orderBy(*order)
@@ -70,11 +84,16 @@ def next_in_group(df: DataFrame, group: str, order: list[str], carry: list[str],
     return joined.withColumns(fixed).drop(b, "__more", "__after")
 
 
-def carried_forward(df: DataFrame, group: str, order: list[str], values: list[str], bucket: Column) -> DataFrame:
+def carried_forward(
+    df: DataFrame, group: str, order: list[str], values: list[str], bucket: Column, separate: bool = False
+) -> DataFrame:
     """Fill each null in ``values`` with the last value before it in the group, if there is one.
 
-    ``bucket`` is as for :func:`previous_in_group`, and never null.
+    ``bucket`` and ``separate`` are as for :func:`next_in_group`.
     """
+    if separate:
+        w = Window.partitionBy(group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({v: F.last(v, ignorenulls=True).over(w) for v in values})
     b = "__bucket"
     x = df.withColumn(b, bucket)
     so_far = Window.partitionBy(group, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -11,7 +11,7 @@ from ordermill.operators.changes import apply_changes
 from ordermill.operators.history import daily_backlog, order_periods
 from ordermill.operators.ordered import previous_in_group, prior_running_max
 from ordermill.operators.ranking import median_per_group
-from ordermill.session import scratch_path
+from ordermill.session import scratch_path, stored
 from ordermill.sinks.warehouse import WarehouseTable, overwrite, read
 from ordermill.tables import read_table
 
@@ -104,7 +104,8 @@ def status_backlog(orders: DataFrame, changes: DataFrame) -> DataFrame:
     first, last = changes.agg(F.min(F.to_date("changed_at")), F.max(F.to_date("changed_at"))).first()
     if first is None:
         return orders.sparkSession.createDataFrame([], "day date, status string, orders bigint")
-    return daily_backlog(order_periods(orders, changes), first, last)
+    periods = order_periods(orders, changes, values=["order_status"], by_day=True)
+    return stored(daily_backlog(periods, first, last), "status_backlog")
 
 
 def order_status_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,24 @@ def test_without_changes_everything_held_from_the_start(spark):
     orders, changes = spark.createDataFrame(ORDERS, SHOP_ORDERS), spark.createDataFrame([], ORDER_CHANGES)
     assert sorted(map(tuple, order_periods(orders, changes).collect())) == [(*r, None, None) for r in ORDERS]
     assert status_backlog(orders, changes).collect() == []
+
+
+def test_backlog_shuffles_the_changes_and_their_days_once_each(spark):
+    orders, changes = spark.createDataFrame(ORDERS, SHOP_ORDERS), spark.createDataFrame(CHANGES, ORDER_CHANGES)
+    plan = order_periods(orders, changes, values=["order_status"], by_day=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_backlog_with_repeated_rows_and_changes_that_name_no_order(spark):
+    # Invented feed: such changes stand for an order of their own on each day that has one.
+    nameless = [
+        (20, None, "INSERT", T(1), 60, "NEW", T(2)),
+        (21, None, "UPDATE", None, None, "PAID", T(2, 5)),
+        (22, None, "UPDATE", None, None, "LOST", T(3)),
+        (23, None, "INSERT", T(1), 61, None, T(4)),
+        (24, None, "DELETE", None, None, None, T(5)),
+    ]
+    orders = spark.createDataFrame(2 * [(1, T(1), 10, "PENDING")], SHOP_ORDERS)
+    changes = spark.createDataFrame(2 * nameless, ORDER_CHANGES)
+    found = {(r.day.day, r.status): r.orders for r in status_backlog(orders, changes).collect()}
+    assert found == {(d, "PENDING"): 1 for d in (2, 3, 4, 5)} | {(d, "PAID"): 1 for d in (2, 3, 4, 5)} | {(d, None): 1 for d in (4, 5)}
